@@ -83,7 +83,8 @@ def run_steps(start: DataFrame, run_dir: str, total_steps: int = R.ITERATIONS,
     snapshot ``pagerank_<i>``; when snapshots exist the run continues after
     the last complete one and leaves complete ones untouched.  A failed step
     raises and keeps the earlier snapshots.  Returns the row-level state
-    after ``total_steps``."""
+    after ``total_steps``: the start rows' links joined with the last
+    snapshot."""
     store = SnapshotStore(start.sparkSession, f"{run_dir}/snapshots")
     done = [s for s in store.steps() if start_step < s <= total_steps]
     last = done[-1] if done else start_step
@@ -95,13 +96,9 @@ def run_steps(start: DataFrame, run_dir: str, total_steps: int = R.ITERATIONS,
             ranks = loop.run(total_steps - last, ranks=ranks)
         elif ranks is None:
             ranks = loop.run(0)
-        state = loop.state(ranks)
-        final = f"{run_dir}/final"
-        if not path_exists(start.sparkSession, final):
-            write_complete(state, final)
     finally:
         loop.release()
-    return start.sparkSession.read.schema(S.STATE_SCHEMA).parquet(final)
+    return loop.state(ranks)
 
 
 def iterate_pagerank(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
