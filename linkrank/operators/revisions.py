@@ -34,21 +34,31 @@ def utc_hour_start(ts):
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
 
 
+def first_delivery(received_at="received_at"):
+    """Aggregate picking the earliest delivery of a revision as one struct,
+    ``received_at`` first.  Deliveries at the same instant are ordered by
+    the remaining columns (NULLs first), so the pick never depends on the
+    order rows arrive in, even when redeliveries disagree."""
+    other = [c for c in REVISION_COLUMNS if c not in ("rev_id", "received_at")]
+    return F.min(F.struct(F.col(received_at).alias("received_at"), *other))
+
+
+def unpack_first_delivery(agg: DataFrame, col: str = "_r") -> DataFrame:
+    """Revision columns in feed order from a :func:`first_delivery` struct."""
+    return agg.select("rev_id", *[F.col(col).getField(c).alias(c) for c in REVISION_COLUMNS[1:]],
+                      "deliveries")
+
+
 def distinct_revisions(feed: DataFrame) -> DataFrame:
     """One row per rev_id: the columns of its earliest delivery, received_at
     of that delivery and ``deliveries``, its number of rows.
 
-    Grouped on rev_id only, with the other columns carried by ``min_by``, so
-    the shuffle key stays small and partial aggregation drops repeated
-    deliveries map-side."""
-    other = [c for c in REVISION_COLUMNS if c not in ("rev_id", "received_at")]
-    agg = feed.groupBy("rev_id").agg(
-        F.min_by(F.struct(*other), F.col("received_at")).alias("_r"),
-        F.min("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("deliveries"))
-    return agg.select("rev_id", *[F.col("_r").getField(c).alias(c) for c in other[:4]],
-                      "received_at", *[F.col("_r").getField(c).alias(c) for c in other[4:]],
-                      "deliveries")
+    Grouped on rev_id only, with the other columns carried in one ``min``
+    struct, so the shuffle key stays small and partial aggregation drops
+    repeated deliveries map-side."""
+    agg = feed.groupBy("rev_id").agg(first_delivery().alias("_r"),
+                                     F.count(F.lit(1)).alias("deliveries"))
+    return unpack_first_delivery(agg)
 
 
 def late_revisions(revs: DataFrame) -> DataFrame:

@@ -15,35 +15,30 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import extract as X
 from linkrank.operators import graph as G
-from linkrank.operators.revisions import REVISION_COLUMNS
+from linkrank.operators.revisions import edits_per_page_hourly as edits_per_hour
+from linkrank.operators.revisions import first_delivery, unpack_first_delivery
 from linkrank.sources.tables import read_table_stream
 from linkrank.streaming.sinks import BatchTable, UpsertTable, run_available
 
-# Event-time lateness the hourly counts accept: deliveries are at most ten
-# days late, plus one day of margin.
-LATENESS = "11 days"
-
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "page_revisions")
 
 
 def dedupe_revision_deliveries(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
-    """One row per rev_id with its first delivery's received_at and the
-    number of deliveries.
-
-    Two queries: a streaming dropDuplicates on rev_id appends each revision
-    once to a file sink (state: the rev_id keys), and an update-mode
-    aggregation keeps (first received_at, deliveries) per rev_id."""
-    feed = _feed(spark, tables_dir)
-    first = feed.dropDuplicates(["rev_id"]).drop("received_at")
-    run_available(first, f"{run_dir}/checkpoints/revisions", file_path=f"{run_dir}/revisions")
-    counts = feed.groupBy("rev_id").agg(F.min("received_at").alias("received_at"),
-                                        F.count(F.lit(1)).alias("deliveries"))
-    table = UpsertTable(spark, f"{run_dir}/deliveries", counts.schema, ["rev_id"])
-    run_available(counts, f"{run_dir}/checkpoints/deliveries", on_batch=table.write)
-    revisions = spark.read.schema(first.schema).parquet(f"{run_dir}/revisions")
-    return revisions.join(table.read(), "rev_id").select(*REVISION_COLUMNS, "deliveries")
+    """One row per rev_id with its first delivery and the number of
+    deliveries.
+
+    An update-mode aggregation on rev_id keeps, per revision, the earliest
+    delivery (see :func:`first_delivery`) and a count in the state store, so
+    a redelivery after a restart updates the count and never adds a row.
+    Changed revisions of each micro-batch are upserted into a changelog
+    table."""
+    firsts = _feed(spark, tables_dir).groupBy("rev_id").agg(
+        first_delivery().alias("_r"), F.count(F.lit(1)).alias("deliveries"))
+    table = UpsertTable(spark, f"{run_dir}/revisions", firsts.schema, ["rev_id"])
+    run_available(firsts, f"{run_dir}/checkpoints/revisions", on_batch=table.write)
+    return unpack_first_delivery(table.read())
 
 
 def ingest_revision_stream(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
@@ -62,18 +57,16 @@ def ingest_revision_stream(spark: SparkSession, tables_dir: str, run_dir: str) -
 
 
 def edits_per_page_hourly(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
-    """Edits, named editors and anonymous edits per page and UTC hour, late
-    revisions counted in their own hour."""
-    feed = _feed(spark, tables_dir).withWatermark("rev_ts", LATENESS)
-    hourly = (feed.dropDuplicates(["rev_id", "rev_ts"])
-              .groupBy("page_id", F.window("rev_ts", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("edits"),
-                   F.size(F.collect_set("editor")).cast("long").alias("editors"),
-                   F.count(F.when(F.col("editor").isNull(), 1)).alias("anonymous"))
-              .select("page_id", F.col("w.start").alias("window_start"), "edits", "editors", "anonymous"))
-    table = UpsertTable(spark, f"{run_dir}/hourly", hourly.schema, ["page_id", "window_start"])
-    run_available(hourly, f"{run_dir}/checkpoints/hourly", on_batch=table.write)
-    return table.read()
+    """Edits, named editors and anonymous edits per page and UTC hour of
+    rev_ts, late revisions counted in their own hour.
+
+    A later delivery of a revision can replace the one that counts (an
+    earlier arrival, or a disagreeing copy), which a windowed stream cannot
+    retract.  So the stream maintains the first deliveries (as
+    :func:`dedupe_revision_deliveries`, in this job's own run folder) and
+    the hours are grouped from that settled table: one shuffle on
+    (page_id, hour) with map-side partial counts."""
+    return edits_per_hour(dedupe_revision_deliveries(spark, tables_dir, run_dir))
 
 
 def approx_distinct_editors_per_page(spark: SparkSession, tables_dir: str, run_dir: str,
