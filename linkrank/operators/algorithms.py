@@ -88,7 +88,7 @@ def stationary_pagerank(weighted: DataFrame, d: float = DAMPING, tol: float = RA
     spark = weighted.sparkSession
     scratch = Scratch(spark, "pagerank")
     shares = _share_edges(weighted)
-    vertices = scratch.cut(G.vertices_of(shares), keep=10**6)
+    vertices = scratch.keep(G.vertices_of(shares))
     n = vertices.count()
     if n == 0:
         return vertices.select("page_id", F.lit(None).cast("double").alias("pagerank"))
@@ -97,9 +97,9 @@ def stationary_pagerank(weighted: DataFrame, d: float = DAMPING, tol: float = RA
            .unionByName(dangling.select("page_id", F.lit(SINK).alias("link_id"), F.lit(1.0).alias("share")))
            .unionByName(vertices.select(F.lit(SINK).alias("page_id"), F.col("page_id").alias("link_id"),
                                         F.lit(1.0 / n).alias("share"))))
-    aug = scratch.cut(aug.repartition("page_id"), keep=10**6)
-    nodes = scratch.cut(vertices.unionByName(vertices.sparkSession.range(1).select(
-        F.lit(SINK).cast("long").alias("page_id"))), keep=10**6)
+    aug = scratch.partitioned(aug, "page_id")
+    nodes = scratch.partitioned(vertices.unionByName(vertices.sparkSession.range(1).select(
+        F.lit(SINK).cast("long").alias("page_id"))), "page_id")
     start = nodes.select("page_id", F.when(F.col("page_id") == SINK, F.lit(None))
                          .otherwise(F.lit(1.0 / n)).alias("pagerank"))
     start = start.select("page_id", F.coalesce(
@@ -113,7 +113,9 @@ def stationary_pagerank(weighted: DataFrame, d: float = DAMPING, tol: float = RA
                 .select(nodes.page_id, F.when(nodes.page_id == SINK, got)
                         .otherwise(F.lit((1 - d) / n) + F.lit(d) * got).alias("pagerank")))
 
-    return _converge(scratch, start, step, ["page_id"], "pagerank", tol, max_steps)
+    ranks = _converge(scratch, start, step, ["page_id"], "pagerank", tol, max_steps)
+    scratch.release()
+    return ranks
 
 
 def textbook_pagerank(edges: DataFrame, d: float = DAMPING) -> DataFrame:
@@ -143,16 +145,15 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, d: float = DAMPING
     vertices = G.vertices_of(edges)
     s = seeds.join(vertices, "page_id", "left_semi")
     total = s.groupBy("topic").agg(F.sum("weight").alias("_t"))
-    teleport = scratch.cut(s.join(F.broadcast(total), "topic")
-                           .select("topic", "page_id", (F.col("weight") / F.col("_t")).alias("s")),
-                           keep=10**6)
+    teleport = scratch.keep(s.join(F.broadcast(total), "topic")
+                           .select("topic", "page_id", (F.col("weight") / F.col("_t")).alias("s")))
     dangling = vertices.join(shares.select("page_id"), "page_id", "left_anti")
     aug = (shares.select(F.lit(None).cast("string").alias("topic"), "page_id", "link_id", "share")
            .unionByName(dangling.select(F.lit(None).cast("string").alias("topic"), "page_id",
                                         F.lit(SINK).alias("link_id"), F.lit(1.0).alias("share")))
            .unionByName(teleport.select("topic", F.lit(SINK).alias("page_id"),
                                         F.col("page_id").alias("link_id"), F.col("s").alias("share"))))
-    aug = scratch.cut(aug.repartition("page_id"), keep=10**6)
+    aug = scratch.partitioned(aug, "page_id")
     start = (teleport.select("topic", "page_id", F.col("s").alias("score"))
              .unionByName(teleport.select("topic").distinct()
                           .select("topic", F.lit(SINK).alias("page_id"), F.lit(0.0).alias("score"))))
@@ -171,7 +172,9 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, d: float = DAMPING
                         .otherwise(F.lit(1 - d) * F.coalesce("s", F.lit(0.0)) + F.lit(d) * got)
                         .alias("score")))
 
-    return _converge(scratch, start, step, ["topic", "page_id"], "score", tol, max_steps)
+    scores = _converge(scratch, start, step, ["topic", "page_id"], "score", tol, max_steps)
+    scratch.release()
+    return scores
 
 
 # ---------------------------------------------------------------------- HITS
@@ -184,20 +187,22 @@ def hits(edges: DataFrame, tol: float = 1e-12, max_rounds: int = 2000) -> DataFr
     both vectors are scaled at each cut."""
     spark = edges.sparkSession
     scratch = Scratch(spark, "hits")
-    e = scratch.cut(edges.select("page_id", "link_id"), keep=10**6)
-    vertices = scratch.cut(G.vertices_of(e), keep=10**6)
+    stored = scratch.keep(edges.select("page_id", "link_id"))
+    by_source = scratch.partitioned(stored, "page_id", store=False)
+    by_target = scratch.partitioned(stored, "link_id", store=False)
+    vertices = scratch.keep(G.vertices_of(stored))
     hub = vertices.select("page_id", F.lit(1.0).alias("hub"))
     prev = None
     rounds = 0
     while rounds < max_rounds:
         h = hub
         for _ in range(CHUNK):
-            auth = (e.join(h, "page_id").groupBy(F.col("link_id").alias("page_id"))
+            auth = (by_source.join(h, "page_id").groupBy(F.col("link_id").alias("page_id"))
                     .agg(F.sum("hub").alias("authority")))
-            h = (e.join(auth.withColumnRenamed("page_id", "link_id"), "link_id")
+            h = (by_target.join(auth.withColumnRenamed("page_id", "link_id"), "link_id")
                  .groupBy("page_id").agg(F.sum("authority").alias("hub")))
-        auth = scratch.cut(auth, keep=10**6)
-        h = scratch.cut(h, keep=10**6)
+        auth = scratch.keep(auth)
+        h = scratch.keep(h)
         a_norm = F.sqrt(auth.agg(F.sum(F.col("authority") ** 2)).scalar())
         h_norm = F.sqrt(h.agg(F.sum(F.col("hub") ** 2)).scalar())
         both = (vertices.join(auth, "page_id", "left").join(h, "page_id", "left")
@@ -215,6 +220,7 @@ def hits(edges: DataFrame, tol: float = 1e-12, max_rounds: int = 2000) -> DataFr
                 break
         prev = both
         hub = both.select("page_id", "hub")
+    scratch.release()
     return prev
 
 
@@ -250,10 +256,10 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex with the smallest page id of its undirected component."""
     scratch = Scratch(edges.sparkSession, "wcc")
     vertices = G.vertices_of(edges)
-    links = scratch.cut(_with_self_loops(G.undirected_neighbours(edges), vertices)
-                        .repartition("src"), keep=10**6)
+    links = scratch.partitioned(_with_self_loops(G.undirected_neighbours(edges), vertices), "src")
     labels = vertices.select("page_id", F.col("page_id").alias("label"))
     out = _min_label_fixpoint(links, labels, [], scratch)
+    scratch.release()
     return out.select("page_id", F.col("label").alias("component"))
 
 
@@ -263,10 +269,11 @@ def link_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     scratch = Scratch(edges.sparkSession, "distances")
     vertices = G.vertices_of(edges)
     e = edges.select(F.col("page_id").alias("src"), F.col("link_id").alias("dst"))
-    links = scratch.cut(_with_self_loops(e, vertices).repartition("src"), keep=10**6)
+    links = scratch.partitioned(_with_self_loops(e, vertices), "src")
     start = (seeds.join(vertices, "page_id", "left_semi")
              .select("topic", "page_id", F.lit(0).alias("label")).distinct())
     out = _min_label_fixpoint(links, start, ["topic"], scratch, step=1)
+    scratch.release()
     return out.select("topic", "page_id", F.col("label").cast("int").alias("hops"))
 
 
@@ -280,34 +287,34 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     graph and the remaining vertices are coloured again."""
     spark = edges.sparkSession
     scratch = Scratch(spark, "scc")
-    e = scratch.cut(edges.where(F.col("page_id") != F.col("link_id"))
-                    .select(F.col("page_id").alias("src"), F.col("link_id").alias("dst")), keep=10**6)
-    remaining = scratch.cut(G.vertices_of(edges), keep=10**6)
+    e = scratch.keep(edges.where(F.col("page_id") != F.col("link_id"))
+                    .select(F.col("page_id").alias("src"), F.col("link_id").alias("dst")))
+    remaining = scratch.keep(G.vertices_of(edges))
     found = []
     while remaining.limit(1).count() > 0:
         live = (e.join(remaining.withColumnRenamed("page_id", "src"), "src", "left_semi")
                 .join(remaining.withColumnRenamed("page_id", "dst"), "dst", "left_semi"))
-        links = scratch.cut(_with_self_loops(live, remaining), keep=10**6)
+        links = scratch.partitioned(_with_self_loops(live, remaining), "src")
         colours = _min_label_fixpoint(links, remaining.select("page_id", F.col("page_id").alias("label")),
                                       [], scratch)
-        colours = scratch.cut(colours, keep=10**6)
+        colours = scratch.keep(colours)
         coloured = (links.join(colours.select(F.col("page_id").alias("src"), F.col("label").alias("cs")), "src")
                     .join(colours.select(F.col("page_id").alias("dst"), F.col("label").alias("cd")), "dst")
                     .where(F.col("cs") == F.col("cd")))
-        back = scratch.cut(coloured.select(F.col("dst").alias("src"), F.col("src").alias("dst")), keep=10**6)
+        back = scratch.keep(coloured.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         marked = colours.where(F.col("page_id") == F.col("label")).select("page_id")
         while True:
             grown = (back.join(marked.withColumnRenamed("page_id", "src"), "src")
                      .select(F.col("dst").alias("page_id")).distinct())
-            grown = scratch.cut(grown, keep=10**6)
+            grown = scratch.keep(grown)
             if grown.count() == marked.count():
                 marked = grown
                 break
             marked = grown
-        comp = scratch.cut(marked.join(colours, "page_id").select("page_id", F.col("label").alias("component")),
-                           keep=10**6)
+        comp = scratch.keep(marked.join(colours, "page_id").select("page_id", F.col("label").alias("component")))
         found.append(comp)
-        remaining = scratch.cut(remaining.join(comp, "page_id", "left_anti"), keep=10**6)
+        remaining = scratch.keep(remaining.join(comp, "page_id", "left_anti"))
+        scratch.release()
     if not found:
         return remaining.select("page_id", F.lit(0).cast("long").alias("component"),
                                 F.lit(0).cast("long").alias("size"))
@@ -324,9 +331,9 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     without neighbours keeps its label."""
     scratch = Scratch(edges.sparkSession, "labels")
     vertices = G.vertices_of(edges)
-    nbr = scratch.cut(G.undirected_neighbours(edges).repartition("src"), keep=10**6)
+    nbr = scratch.partitioned(G.undirected_neighbours(edges), "src")
     isolated = vertices.join(nbr.select(F.col("src").alias("page_id")), "page_id", "left_anti")
-    fixed = scratch.cut(isolated.select("page_id", F.col("page_id").alias("label")), keep=10**6)
+    fixed = scratch.keep(isolated.select("page_id", F.col("page_id").alias("label")))
     labels = (nbr.select(F.col("src").alias("page_id")).distinct()
               .select("page_id", F.col("page_id").alias("label")))
     for r in range(rounds):
@@ -337,6 +344,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
         if (r + 1) % CHUNK == 0:
             labels = scratch.cut(labels)
     labels = labels.unionByName(fixed)
+    scratch.release()
     return labels.select("page_id", F.col("label").alias("community"))
 
 
@@ -345,7 +353,7 @@ def k_core_numbers(edges: DataFrame) -> DataFrame:
     the h-index of its neighbours' estimates, from the degree down."""
     scratch = Scratch(edges.sparkSession, "kcore")
     vertices = G.vertices_of(edges)
-    nbr = scratch.cut(G.undirected_neighbours(edges).repartition("src"), keep=10**6)
+    nbr = scratch.partitioned(G.undirected_neighbours(edges), "src")
     est = nbr.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("core"))
     est = scratch.cut(est)
     while True:
@@ -362,6 +370,7 @@ def k_core_numbers(edges: DataFrame) -> DataFrame:
             est = cur
             break
         est = cur
+    scratch.release()
     return (vertices.join(est, "page_id", "left")
             .select("page_id", F.coalesce("core", F.lit(0)).cast("int").alias("core")))
 

@@ -8,6 +8,7 @@ by a run are removed by that run once a newer cut exists.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.session import new_run_dir
@@ -26,6 +27,7 @@ class Scratch:
         self.keep_last = keep_last
         self._count = 0
         self._rotating: list[str] = []
+        self._persisted: list[DataFrame] = []
 
     def _write(self, df: DataFrame) -> tuple[str, DataFrame]:
         path = f"{self.folder}/cut_{self._count:05d}"
@@ -37,11 +39,31 @@ class Scratch:
         """Store ``df`` for the rest of the run and return it read back."""
         return self._write(df)[1]
 
-    def cut(self, df: DataFrame, keep: int | None = None) -> DataFrame:
+    def partitioned(self, df: DataFrame, *keys: str, store: bool = True) -> DataFrame:
+        """Store a table every step joins on ``keys`` (edges, vertices) and
+        return it hash-partitioned on them and persisted.
+
+        A Parquet read forgets how rows were partitioned, so the stored copy
+        is repartitioned once and kept in executor memory and disk; a join
+        on ``keys`` then shuffles only the other, narrow side each step.  A
+        lost cached block is rebuilt from the stored copy, not from the
+        lineage before it.  ``store=False`` skips the write for a table that
+        is already a stored copy.  :meth:`release` drops the cached copies."""
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        base = self.keep(df) if store else df
+        out = base.repartition(parts, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(out)
+        return out
+
+    def release(self) -> None:
+        """Unpersist the tables made by :meth:`partitioned`."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted = []
+
+    def cut(self, df: DataFrame) -> DataFrame:
         """Store the current vector, return it read back, and drop older
-        rotating cuts.  ``keep`` set (to any value) stores it permanently."""
-        if keep is not None:
-            return self.keep(df)
+        rotating cuts."""
         path, out = self._write(df)
         self._rotating.append(path)
         jvm = self.spark.sparkContext._jvm
