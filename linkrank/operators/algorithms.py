@@ -252,15 +252,60 @@ def _min_label_fixpoint(links: DataFrame, labels: DataFrame, key: list[str], scr
         cur_all = cur
 
 
-def weakly_connected_components(edges: DataFrame) -> DataFrame:
-    """Each vertex with the smallest page id of its undirected component."""
+def _large_star(e: DataFrame) -> DataFrame:
+    """Large star over undirected edges (hi, lo), hi > lo: every vertex u
+    links each larger neighbour to m(u), the smallest of u and its
+    neighbours."""
+    both = e.unionByName(e.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    low = both.groupBy("hi").agg(F.least(F.min("lo"), F.col("hi")).alias("m"))
+    return (both.where(F.col("lo") > F.col("hi")).join(low, "hi")
+            .select(F.col("lo").alias("hi"), F.col("m").alias("lo")).distinct())
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Small star over undirected edges (hi, lo), hi > lo: every vertex u
+    links itself and each smaller neighbour to the smallest of them."""
+    low = e.groupBy("hi").agg(F.min("lo").alias("m"))
+    j = e.join(low, "hi")
+    moved = j.where(F.col("lo") != F.col("m")).select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    centre = low.select("hi", F.col("m").alias("lo"))
+    return moved.unionByName(centre).distinct()
+
+
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every larger end has one edge and no smaller end is a
+    larger end elsewhere: each component is its minimum linked to all
+    other vertices."""
+    if e.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() > 0:
+        return False
+    centres = e.select(F.col("hi").alias("lo")).distinct()
+    return e.join(centres, "lo", "left_semi").limit(1).count() == 0
+
+
+def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """Each vertex with the smallest page id of its undirected component.
+
+    Alternating large-star and small-star rounds (Kiveris et al., 2014)
+    rewrite the edge set, keeping connectivity, until it is a forest of
+    stars centred on each component's smallest id; the number of rounds grows
+    with the logarithm of the vertex count, not with the diameter.  Each round
+    is a few aggregations and joins of the edge table with per-vertex
+    minima, so a hub vertex is combined map-side and its join split by
+    adaptive skew handling; the edges are stored after every round."""
     scratch = Scratch(edges.sparkSession, "wcc")
     vertices = G.vertices_of(edges)
-    links = scratch.partitioned(_with_self_loops(G.undirected_neighbours(edges), vertices), "src")
-    labels = vertices.select("page_id", F.col("page_id").alias("label"))
-    out = _min_label_fixpoint(links, labels, [], scratch)
-    scratch.release()
-    return out.select("page_id", F.col("label").alias("component"))
+    e = scratch.keep(edges.where(F.col("page_id") != F.col("link_id"))
+                     .select(F.greatest("page_id", "link_id").alias("hi"),
+                             F.least("page_id", "link_id").alias("lo")).distinct())
+    for _ in range(max_rounds):
+        if _is_star_forest(e):
+            break
+        e = scratch.cut(_small_star(_large_star(e)))
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    centre = e.groupBy(F.col("hi").alias("page_id")).agg(F.min("lo").alias("component"))
+    return (vertices.join(centre, "page_id", "left")
+            .select("page_id", F.coalesce("component", "page_id").alias("component")))
 
 
 def link_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -142,6 +142,21 @@ def test_weakly_connected(graph):
     assert got == _components(rows)
 
 
+def test_weakly_connected_hand_made(spark):
+    # a 300-page chain in shuffled id order, a hub with 40 spokes, a page
+    # with only a self-link, page id -1, and a 2-cycle
+    chain = list(range(1000, 1300))
+    rng = np.random.default_rng(7)
+    rng.shuffle(chain)
+    rows = [(chain[i], chain[i + 1]) for i in range(len(chain) - 1)]
+    rows += [(5000 + i, 5000) for i in range(1, 41)]
+    rows += [(7, 7), (-1, 9), (9, -1), (20, 21), (21, 20), (20, 20)]
+    e = spark.createDataFrame(rows, "page_id bigint, link_id bigint")
+    got = {r.page_id: r.component for r in A.weakly_connected_components(e).collect()}
+    assert got == _components(rows)
+    assert got[7] == 7 and got[9] == -1 and got[chain[0]] == 1000
+
+
 def _reach(rows, start, reverse=False):
     adj = defaultdict(list)
     for a, b in rows:
