@@ -11,18 +11,17 @@ vertices.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
-from linkrank.operators.iterative import Scratch
+from linkrank.operators.iterative import Scratch, narrow
 
 DAMPING = 0.85
 CHUNK = 5
 # Steps planned between two cuts in the PageRank loops (each step reads the
 # previous ranks once, so the plan grows linearly).
-RANK_CHUNK = 10
+RANK_CHUNK = 5
 # Largest relative change over a chunk at which PageRank stops; the
 # remaining error is below d / (1 - d) times the last step's change.
 RANK_TOL = 1e-9
@@ -87,7 +86,7 @@ def stationary_pagerank(weighted: DataFrame, d: float = DAMPING, tol: float = RA
     x' = (1-d)/N + d * (P'x + dangling(x) / N)."""
     spark = weighted.sparkSession
     scratch = Scratch(spark, "pagerank")
-    shares = _share_edges(weighted)
+    shares = scratch.keep(_share_edges(weighted))
     vertices = scratch.keep(G.vertices_of(shares))
     n = vertices.count()
     if n == 0:
@@ -106,10 +105,10 @@ def stationary_pagerank(weighted: DataFrame, d: float = DAMPING, tol: float = RA
         "pagerank", F.lit(float(dangling.count()) / n)).alias("pagerank"))
 
     def step(cur):
-        inbound = (aug.join(cur, "page_id")
+        inbound = (aug.join(narrow(cur), "page_id")
                    .groupBy("link_id").agg(F.sum(F.col("share") * F.col("pagerank")).alias("inbound")))
         got = F.coalesce("inbound", F.lit(0.0))
-        return (nodes.join(inbound, nodes.page_id == inbound.link_id, "left")
+        return (nodes.join(narrow(inbound), nodes.page_id == inbound.link_id, "left")
                 .select(nodes.page_id, F.when(nodes.page_id == SINK, got)
                         .otherwise(F.lit((1 - d) / n) + F.lit(d) * got).alias("pagerank")))
 
@@ -141,6 +140,7 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, d: float = DAMPING
     per-topic sink collects dangling rank and passes it to the seeds."""
     spark = edges.sparkSession
     scratch = Scratch(spark, "personalized")
+    edges = scratch.keep(edges.select("page_id", "link_id"))
     shares = _share_edges(edges.select("page_id", "link_id", F.lit(1.0).alias("w")))
     vertices = G.vertices_of(edges)
     s = seeds.join(vertices, "page_id", "left_semi")
@@ -162,7 +162,7 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, d: float = DAMPING
         a, c = aug.alias("a"), cur.alias("c")
         cond = (F.col("a.page_id") == F.col("c.page_id")) & (
             F.col("a.topic").isNull() | (F.col("a.topic") == F.col("c.topic")))
-        inbound = (a.join(c, cond)
+        inbound = (a.join(narrow(c), cond)
                    .groupBy(F.col("c.topic").alias("topic"), F.col("a.link_id").alias("page_id"))
                    .agg(F.sum(F.col("a.share") * F.col("c.score")).alias("inbound")))
         got = F.coalesce("inbound", F.lit(0.0))
@@ -197,9 +197,9 @@ def hits(edges: DataFrame, tol: float = 1e-12, max_rounds: int = 2000) -> DataFr
     while rounds < max_rounds:
         h = hub
         for _ in range(CHUNK):
-            auth = (by_source.join(h, "page_id").groupBy(F.col("link_id").alias("page_id"))
+            auth = (by_source.join(narrow(h), "page_id").groupBy(F.col("link_id").alias("page_id"))
                     .agg(F.sum("hub").alias("authority")))
-            h = (by_target.join(auth.withColumnRenamed("page_id", "link_id"), "link_id")
+            h = (by_target.join(narrow(auth.withColumnRenamed("page_id", "link_id")), "link_id")
                  .groupBy("page_id").agg(F.sum("authority").alias("hub")))
         auth = scratch.keep(auth)
         h = scratch.keep(h)
@@ -241,7 +241,7 @@ def _min_label_fixpoint(links: DataFrame, labels: DataFrame, key: list[str], scr
     while True:
         cur = cur_all
         for _ in range(CHUNK):
-            cand = (links.join(cur.withColumnRenamed("page_id", "src"), "src")
+            cand = (links.join(narrow(cur.withColumnRenamed("page_id", "src")), "src")
                     .select(*key, F.col("dst").alias("page_id"),
                             (F.col("label") + F.when(F.col("src") == F.col("dst"), 0).otherwise(step))
                             .alias("label")))
@@ -293,6 +293,7 @@ def weakly_connected_components(edges: DataFrame, max_rounds: int = 200) -> Data
     minima, so a hub vertex is combined map-side and its join split by
     adaptive skew handling; the edges are stored after every round."""
     scratch = Scratch(edges.sparkSession, "wcc")
+    edges = scratch.keep(edges.select("page_id", "link_id"))
     vertices = G.vertices_of(edges)
     e = scratch.keep(edges.where(F.col("page_id") != F.col("link_id"))
                      .select(F.greatest("page_id", "link_id").alias("hi"),
@@ -312,6 +313,7 @@ def link_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Per topic, the fewest links from any of its seed vertices to every
     reachable page (breadth-first, as a min-plus fixpoint)."""
     scratch = Scratch(edges.sparkSession, "distances")
+    edges = scratch.keep(edges.select("page_id", "link_id"))
     vertices = G.vertices_of(edges)
     e = edges.select(F.col("page_id").alias("src"), F.col("link_id").alias("dst"))
     links = scratch.partitioned(_with_self_loops(e, vertices), "src")
@@ -332,6 +334,7 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     graph and the remaining vertices are coloured again."""
     spark = edges.sparkSession
     scratch = Scratch(spark, "scc")
+    edges = scratch.keep(edges.select("page_id", "link_id"))
     e = scratch.keep(edges.where(F.col("page_id") != F.col("link_id"))
                     .select(F.col("page_id").alias("src"), F.col("link_id").alias("dst")))
     remaining = scratch.keep(G.vertices_of(edges))
@@ -375,6 +378,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     held by most of its neighbours (ties to the smallest label); a vertex
     without neighbours keeps its label."""
     scratch = Scratch(edges.sparkSession, "labels")
+    edges = scratch.keep(edges.select("page_id", "link_id"))
     vertices = G.vertices_of(edges)
     nbr = scratch.partitioned(G.undirected_neighbours(edges), "src")
     isolated = vertices.join(nbr.select(F.col("src").alias("page_id")), "page_id", "left_anti")
@@ -382,7 +386,7 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     labels = (nbr.select(F.col("src").alias("page_id")).distinct()
               .select("page_id", F.col("page_id").alias("label")))
     for r in range(rounds):
-        counts = (nbr.join(labels.withColumnRenamed("page_id", "src"), "src")
+        counts = (nbr.join(narrow(labels.withColumnRenamed("page_id", "src")), "src")
                   .groupBy(F.col("dst").alias("page_id"), "label").agg(F.count(F.lit(1)).alias("n")))
         best = counts.groupBy("page_id").agg(F.max(F.struct("n", (-F.col("label")).alias("neg"))).alias("b"))
         labels = best.select("page_id", (-F.col("b.neg")).alias("label"))
@@ -397,6 +401,7 @@ def k_core_numbers(edges: DataFrame) -> DataFrame:
     """Core number of every vertex, by iterating each vertex's estimate to
     the h-index of its neighbours' estimates, from the degree down."""
     scratch = Scratch(edges.sparkSession, "kcore")
+    edges = scratch.keep(edges.select("page_id", "link_id"))
     vertices = G.vertices_of(edges)
     nbr = scratch.partitioned(G.undirected_neighbours(edges), "src")
     est = nbr.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("core"))
@@ -404,7 +409,7 @@ def k_core_numbers(edges: DataFrame) -> DataFrame:
     while True:
         cur = est
         for _ in range(CHUNK):
-            vals = (nbr.join(cur.withColumnRenamed("page_id", "src"), "src")
+            vals = (nbr.join(narrow(cur.withColumnRenamed("page_id", "src")), "src")
                     .groupBy(F.col("dst").alias("page_id"), "core").agg(F.count(F.lit(1)).alias("n")))
             w = (Window.partitionBy("page_id").orderBy(F.col("core").desc())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -427,14 +432,16 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     higher, so a vertex's out-list holds at most about sqrt(2m) vertices and
     the wedge join stays bounded; every triangle is found exactly once and
     credited to its three vertices."""
-    nbr = G.undirected_neighbours(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    deg = nbr.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
+    scratch = Scratch(edges.sparkSession, "triangles")
+    edges = scratch.keep(edges.select("page_id", "link_id"))
+    nbr = scratch.keep(G.undirected_neighbours(edges))
+    deg = scratch.keep(nbr.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg")))
     und = nbr.where(F.col("src") < F.col("dst"))
     ends = (und.join(deg.select(F.col("v").alias("src"), F.col("deg").alias("ds")), "src")
             .join(deg.select(F.col("v").alias("dst"), F.col("deg").alias("dd")), "dst"))
     lower_first = (F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst")))
-    oriented = ends.select(F.when(lower_first, F.col("src")).otherwise(F.col("dst")).alias("a"),
-                           F.when(lower_first, F.col("dst")).otherwise(F.col("src")).alias("b"))
+    oriented = scratch.keep(ends.select(F.when(lower_first, F.col("src")).otherwise(F.col("dst")).alias("a"),
+                                        F.when(lower_first, F.col("dst")).otherwise(F.col("src")).alias("b")))
     ab = oriented
     bc = oriented.select(F.col("a").alias("b"), F.col("b").alias("c"))
     ac = oriented.select(F.col("a"), F.col("b").alias("c"))

@@ -72,3 +72,14 @@ class Scratch:
             old = jvm.org.apache.hadoop.fs.Path(self._rotating.pop(0))
             old.getFileSystem(conf).delete(old, True)
         return out
+
+
+def narrow(df: DataFrame) -> DataFrame:
+    """Mark the per-step side of a loop join (a vector with one row per
+    vertex) as the hash-table side.
+
+    The other side is a static table already hash-partitioned on the join
+    key (:meth:`Scratch.partitioned`), so the join shuffles only this side
+    and sorts neither.  Without the hint, adaptive execution may collect and
+    broadcast the static table again at every step while it is small."""
+    return df.hint("shuffle_hash")

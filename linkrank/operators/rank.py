@@ -34,6 +34,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators.iterative import narrow
+
 DAMPING = 0.85
 ITERATIONS = 20
 RANKS_SCHEMA = "page_id bigint, pagerank double"
@@ -212,7 +214,7 @@ class PageRankLoop:
     def _update(self, contribs: DataFrame) -> DataFrame:
         sums = inbound_sums(contribs)
         v = self.vertices
-        return (v.join(sums, v.page_id == sums.link_id, "left")
+        return (v.join(narrow(sums), v.page_id == sums.link_id, "left")
                 .select(v.page_id, damped(F.col("inbound"), F.lit(self.n), self.damping)
                         .alias("pagerank")))
 
@@ -221,7 +223,7 @@ class PageRankLoop:
 
     def next_step(self, ranks: DataFrame) -> DataFrame:
         w = self._static["weights"]
-        contribs = (w.join(ranks, "page_id")
+        contribs = (w.join(narrow(ranks), "page_id")
                     .select("link_id", (F.col("weight") * F.col("pagerank")).alias("contribution")))
         return self._update(contribs)
 
