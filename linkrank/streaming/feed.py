@@ -43,16 +43,25 @@ def dedupe_revision_deliveries(spark: SparkSession, tables_dir: str, run_dir: st
 
 def ingest_revision_stream(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
     """Current-pages table: per page the revision with the greatest
-    (rev_ts, rev_id), whenever it arrived, and its count of distinct
-    revisions.  Repeated deliveries are dropped by a streaming dedupe."""
+    (rev_ts, rev_id), whenever it arrived, and its count of distinct rev_id.
+
+    Two update-mode queries merge into tables keyed by page_id.  The latest
+    revision is a ``max`` over a struct led by (rev_ts, rev_id), so a late
+    older revision never replaces a newer one and a redelivery changes
+    nothing; the other columns complete the order, so disagreeing copies
+    still give one answer.  Edits count the (page_id, rev_id) pairs kept by
+    a streaming dedupe, whose state is those keys only."""
     cols = ["rev_id", "ns", "title", "rev_ts", "editor", "minor", "text"]
-    pages = (_feed(spark, tables_dir).dropDuplicates(["rev_id"])
-             .groupBy("page_id")
-             .agg(F.max_by(F.struct(*cols), F.struct("rev_ts", "rev_id")).alias("latest"),
-                  F.count(F.lit(1)).alias("edits")))
-    table = UpsertTable(spark, f"{run_dir}/current_pages", pages.schema, ["page_id"])
-    run_available(pages, f"{run_dir}/checkpoints/current_pages", on_batch=table.write)
-    cur = table.read()
+    order = ["rev_ts", "rev_id", "ns", "title", "editor", "minor", "text"]
+    feed = _feed(spark, tables_dir)
+    latest = feed.groupBy("page_id").agg(F.max(F.struct(*order)).alias("latest"))
+    latest_table = UpsertTable(spark, f"{run_dir}/current_pages", latest.schema, ["page_id"])
+    run_available(latest, f"{run_dir}/checkpoints/current_pages", on_batch=latest_table.write)
+    edits = (feed.dropDuplicates(["page_id", "rev_id"])
+             .groupBy("page_id").agg(F.count(F.lit(1)).alias("edits")))
+    edits_table = UpsertTable(spark, f"{run_dir}/page_edits", edits.schema, ["page_id"])
+    run_available(edits, f"{run_dir}/checkpoints/page_edits", on_batch=edits_table.write)
+    cur = latest_table.read().join(edits_table.read(), "page_id")
     return cur.select("page_id", *[F.col("latest").getField(c).alias(c) for c in cols], "edits")
 
 
