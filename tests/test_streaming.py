@@ -102,3 +102,22 @@ def test_mention_counts_survive_restart(spark, source):
                                              F.countDistinct("page_id").alias("pages"))
     want = sorted(((r.outlink, r.mentions, r.pages, r.outlink in titles) for r in counts.collect()), key=repr)
     assert _rows(got) == want
+
+
+def test_upsert_table_compaction(spark):
+    from linkrank.operators.rank import list_dir
+    from linkrank.streaming.sinks import UpsertTable
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="linkrank-upsert-"), "t")
+    table = UpsertTable(spark, folder, spark.createDataFrame([], "k bigint, v string").schema, ["k"],
+                        compact_every=2)
+    want = {}
+    for b in range(5):
+        rows = [(k, f"b{b}k{k}") for k in range(b, b + 3)]
+        want.update(dict(rows))
+        table.write(spark.createDataFrame(rows, "k bigint, v string"), b)
+    table.write(spark.createDataFrame([(0, "replayed")], "k bigint, v string"), 1)
+    names = list_dir(spark, folder)
+    assert sorted(n for n in names if n.startswith("snapshot_")) == ["snapshot_000000000001",
+                                                                   "snapshot_000000000003"]
+    assert {r.k: r.v for r in table.read().collect()} == want
