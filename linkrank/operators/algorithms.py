@@ -145,7 +145,7 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, d: float = DAMPING
     vertices = G.vertices_of(edges)
     s = seeds.join(vertices, "page_id", "left_semi")
     total = s.groupBy("topic").agg(F.sum("weight").alias("_t"))
-    teleport = scratch.keep(s.join(F.broadcast(total), "topic")
+    teleport = scratch.keep(s.join(total, "topic")
                            .select("topic", "page_id", (F.col("weight") / F.col("_t")).alias("s")))
     dangling = vertices.join(shares.select("page_id"), "page_id", "left_anti")
     aug = (shares.select(F.lit(None).cast("string").alias("topic"), "page_id", "link_id", "share")

@@ -83,12 +83,14 @@ def quarantine_rejected_pages(spark: SparkSession, tables_dir: str, out_dir: str
 def namespace_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump pages and articles per namespace, with the namespace name.
 
-    The namespace list is a fixed, tiny table, so it is broadcast."""
+    The counts are one row per namespace; the name lookup is left to
+    adaptive execution, which broadcasts the namespace list when its
+    measured size is small."""
     f = page_fields(spark, tables_dir)
     counts = f.groupBy("ns").agg(F.count(F.lit(1)).alias("pages"),
                                  F.count(F.when(X.article_condition(), 1)).alias("articles"))
     names = read_table(spark, tables_dir, "wiki_namespaces").select("ns", "name")
-    return (counts.join(F.broadcast(names), "ns", "left")
+    return (counts.join(names, "ns", "left")
             .select("ns", "name", "pages", "articles"))
 
 
