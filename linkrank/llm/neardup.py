@@ -135,7 +135,7 @@ def _large_groups(members: DataFrame, threshold: float, block_rows: int, scratch
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75,
-                    block_rows: int = 512) -> DataFrame:
+                    block_rows: int = 4096) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least
     ``threshold`` and name every document's connected component.
 

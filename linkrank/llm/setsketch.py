@@ -18,7 +18,6 @@ RATE = 20.0
 _TOP = 2 ** 16 - 1
 
 _MULTIPLIERS = np.random.default_rng(20).integers(0, 2 ** 63, REGISTERS, np.uint64) * np.uint64(2) + np.uint64(1)
-_GRID = np.linspace(0.0, 1.0, 65)
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
@@ -58,16 +57,16 @@ def log_likelihood(similarity, size_a, size_b, above, below, equal):
 def compare(one: np.ndarray, size: int, many: np.ndarray, sizes: np.ndarray,
             threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Most likely similarity of one set to each of many, and the drop in
-    log-likelihood from it to the best similarity of at least ``threshold``."""
-    above = (one > many).sum(1)[:, None]
-    equal = (one == many).sum(1)[:, None]
+    log-likelihood from it to the best similarity of at least ``threshold``.
+
+    With a base this close to 1 the likelihood peaks at a root of a quadratic."""
+    above = (one > many).sum(1)
+    equal = (one == many).sum(1)
     below = REGISTERS - above - equal
-    highest = (np.minimum(size, sizes) / np.maximum(size, sizes))[:, None]
-    grid = np.minimum(_GRID, highest)
-    each = log_likelihood(grid, float(size), sizes[:, None].astype(float), above, below, equal)
-    best = each.argmax(1)
-    rows = np.arange(len(many))
-    reaching = log_likelihood(np.minimum(np.maximum(grid, threshold), highest), float(size),
-                              sizes[:, None].astype(float), above, below, equal).max(1)
-    drop = np.where(highest[:, 0] < threshold, np.inf, np.maximum(each[rows, best] - reaching, 0))
-    return grid[rows, best], drop
+    u, v = size / (size + sizes), sizes / (size + sizes)
+    highest = np.minimum(size, sizes) / np.maximum(size, sizes)
+    a, b, c = u * v * REGISTERS, equal * (u * u + v * v) + above * v * v + below * u * u, equal * u * v
+    likely = np.minimum((b - np.sqrt(np.maximum(b * b - 4 * a * c, 0))) / (2 * a), highest)
+    counts = (float(size), sizes.astype(float), above, below, equal)
+    drop = log_likelihood(likely, *counts) - log_likelihood(np.maximum(likely, threshold), *counts)
+    return likely, np.where(highest < threshold, np.inf, drop)
