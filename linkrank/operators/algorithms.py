@@ -71,6 +71,8 @@ def _converge(scratch: Scratch, start: DataFrame, step, key: list[str], col: str
         ranks = cur
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks did not settle in {max_steps} steps")
     return ranks.where(F.col("page_id") != SINK)
 
 
@@ -79,42 +81,30 @@ def stationary_pagerank(weighted: DataFrame, d: float = DAMPING, tol: float = RA
     """PageRank with dangling rank spread evenly, for edges
     (page_id, link_id, w) with positive weights; vertices are all edge ends.
 
-    Dangling pages link to a virtual sink with share 1, and the sink links
-    to every vertex with share 1/N, so a step is one join and one aggregation
-    and reads the previous ranks once; the sink's value is the dangling mass
-    that reaches every vertex in the next step.  The iterates equal those of
-    x' = (1-d)/N + d * (P'x + dangling(x) / N)."""
-    spark = weighted.sparkSession
-    scratch = Scratch(spark, "pagerank")
+    Dangling rank is spread like the teleport term, so it only scales the
+    solution.  The steps therefore leave it out, and the settled ranks are
+    divided by their sum: x = (1-d)/N + d * P'x, then x / sum(x)."""
+    scratch = Scratch(weighted.sparkSession, "pagerank")
     shares = scratch.keep(_share_edges(weighted))
     vertices = scratch.keep(G.vertices_of(shares))
     n = vertices.count()
     if n == 0:
         return vertices.select("page_id", F.lit(None).cast("double").alias("pagerank"))
-    dangling = vertices.join(shares.select("page_id"), "page_id", "left_anti")
-    aug = (shares
-           .unionByName(dangling.select("page_id", F.lit(SINK).alias("link_id"), F.lit(1.0).alias("share")))
-           .unionByName(vertices.select(F.lit(SINK).alias("page_id"), F.col("page_id").alias("link_id"),
-                                        F.lit(1.0 / n).alias("share"))))
-    aug = scratch.partitioned(aug, "page_id")
-    nodes = scratch.partitioned(vertices.unionByName(vertices.sparkSession.range(1).select(
-        F.lit(SINK).cast("long").alias("page_id"))), "page_id")
-    start = nodes.select("page_id", F.when(F.col("page_id") == SINK, F.lit(None))
-                         .otherwise(F.lit(1.0 / n)).alias("pagerank"))
-    start = start.select("page_id", F.coalesce(
-        "pagerank", F.lit(float(dangling.count()) / n)).alias("pagerank"))
+    shares = scratch.partitioned(shares, "page_id", store=False)
+    nodes = scratch.partitioned(vertices, "page_id", store=False)
 
     def step(cur):
-        inbound = (aug.join(narrow(cur), "page_id")
+        inbound = (shares.join(narrow(cur), "page_id")
                    .groupBy("link_id").agg(F.sum(F.col("share") * F.col("pagerank")).alias("inbound")))
-        got = F.coalesce("inbound", F.lit(0.0))
         return (nodes.join(narrow(inbound), nodes.page_id == inbound.link_id, "left")
-                .select(nodes.page_id, F.when(nodes.page_id == SINK, got)
-                        .otherwise(F.lit((1 - d) / n) + F.lit(d) * got).alias("pagerank")))
+                .select(nodes.page_id, (F.lit((1 - d) / n) + F.lit(d) * F.coalesce("inbound", F.lit(0.0)))
+                        .alias("pagerank")))
 
+    start = nodes.select("page_id", F.lit(1.0 / n).alias("pagerank"))
     ranks = _converge(scratch, start, step, ["page_id"], "pagerank", tol, max_steps)
     scratch.release()
-    return ranks
+    total = ranks.agg(F.sum("pagerank")).first()[0]
+    return ranks.select("page_id", (F.col("pagerank") / total).alias("pagerank"))
 
 
 def textbook_pagerank(edges: DataFrame, d: float = DAMPING) -> DataFrame:
@@ -220,6 +210,8 @@ def hits(edges: DataFrame, tol: float = 1e-12, max_rounds: int = 2000) -> DataFr
                 break
         prev = both
         hub = both.select("page_id", "hub")
+    else:
+        raise RuntimeError(f"hub and authority scores did not settle in {max_rounds} rounds")
     scratch.release()
     return prev
 

@@ -73,7 +73,7 @@ def in_adjacency(edges: DataFrame) -> DataFrame:
 def core_vertices(out_adj: DataFrame, edges: DataFrame) -> DataFrame:
     """out_adjacency rows whose page is also an edge target (pruned once;
     link lists keep pruned targets)."""
-    targets = edges.select(F.col("link_id").alias("page_id"))
+    targets = edges.select(F.col("link_id").alias("page_id")).distinct()
     return out_adj.join(targets, "page_id", "left_semi")
 
 

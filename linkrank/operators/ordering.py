@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.operators.iterative import Scratch
+
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -23,11 +25,13 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     ``running_<col>``: the sum of that column over all rows up to and
     including this one in the same order."""
     spark = df.sparkSession
+    scratch = Scratch(spark, "positions")
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(p, *order).sortWithinPartitions(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("_part").cast("long"), _PART_BITS) + 1))
+    # stored, because a range partitioning that runs twice may sample other bounds
+    ranged = scratch.keep(df.repartitionByRange(p, *order).sortWithinPartitions(*order)
+                          .withColumn("_part", F.spark_partition_id())
+                          .withColumn("_local", F.monotonically_increasing_id()
+                                      - F.shiftleft(F.col("_part").cast("long"), _PART_BITS) + 1))
     aggs = [F.count(F.lit(1)).alias("_n")]
     if running_sum:
         aggs.append(F.sum(running_sum).alias("_s"))

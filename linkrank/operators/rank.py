@@ -152,24 +152,6 @@ class SnapshotStore:
         return self.spark.read.schema(RANKS_SCHEMA).parquet(self.path(step))
 
 
-class CheckpointStore:
-    """Cuts each step's lineage with a reliable checkpoint in the shared
-    checkpoint folder (the step is persisted first so the checkpoint job
-    reads it instead of recomputing it)."""
-
-    def __init__(self):
-        self._held: list[DataFrame] = []
-
-    def save(self, step: int, ranks: DataFrame) -> DataFrame:
-        cached = ranks.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-
-    def release(self) -> None:
-        self._held = []
-
-
 @dataclass
 class PageRankLoop:
     """Iterate the damped update from ``start`` (page_id, links, pagerank).

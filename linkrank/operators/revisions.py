@@ -20,6 +20,9 @@ from linkrank.operators.sequences import DAY_MICROS, HOUR_MICROS, previous_value
 
 REVISION_COLUMNS = ["rev_id", "page_id", "ns", "title", "rev_ts", "received_at", "editor", "minor",
                     "comment", "text"]
+NARROW_COLUMNS = REVISION_COLUMNS[:-2]
+# a page's latest revision is the greatest row by these columns
+LATEST_ORDER = ["rev_ts", "rev_id", "ns", "title", "editor", "minor", "text"]
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 LATE_MICROS = 3600 * 1_000_000
 
@@ -34,31 +37,33 @@ def utc_hour_start(ts):
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(HOUR_MICROS)) * F.lit(HOUR_MICROS))
 
 
-def first_delivery(received_at="received_at"):
+def first_delivery(columns: list[str] = REVISION_COLUMNS):
     """Aggregate picking the earliest delivery of a revision as one struct,
     ``received_at`` first.  Deliveries at the same instant are ordered by
     the remaining columns (NULLs first), so the pick never depends on the
-    order rows arrive in, even when redeliveries disagree."""
-    other = [c for c in REVISION_COLUMNS if c not in ("rev_id", "received_at")]
-    return F.min(F.struct(F.col(received_at).alias("received_at"), *other))
+    order rows arrive in, even when redeliveries disagree.  The wide columns
+    come last in that order, so :data:`NARROW_COLUMNS` alone take the same
+    values without moving any comment or text."""
+    other = [c for c in columns if c not in ("rev_id", "received_at")]
+    return F.min(F.struct("received_at", *other))
 
 
-def unpack_first_delivery(agg: DataFrame, col: str = "_r") -> DataFrame:
+def unpack_first_delivery(agg: DataFrame, columns: list[str] = REVISION_COLUMNS) -> DataFrame:
     """Revision columns in feed order from a :func:`first_delivery` struct."""
-    return agg.select("rev_id", *[F.col(col).getField(c).alias(c) for c in REVISION_COLUMNS[1:]],
+    return agg.select("rev_id", *[F.col("_r").getField(c).alias(c) for c in columns[1:]],
                       "deliveries")
 
 
-def distinct_revisions(feed: DataFrame) -> DataFrame:
+def distinct_revisions(feed: DataFrame, columns: list[str] = REVISION_COLUMNS) -> DataFrame:
     """One row per rev_id: the columns of its earliest delivery, received_at
     of that delivery and ``deliveries``, its number of rows.
 
     Grouped on rev_id only, with the other columns carried in one ``min``
     struct, so the shuffle key stays small and partial aggregation drops
     repeated deliveries map-side."""
-    agg = feed.groupBy("rev_id").agg(first_delivery().alias("_r"),
+    agg = feed.groupBy("rev_id").agg(first_delivery(columns).alias("_r"),
                                      F.count(F.lit(1)).alias("deliveries"))
-    return unpack_first_delivery(agg)
+    return unpack_first_delivery(agg, columns)
 
 
 def late_revisions(revs: DataFrame) -> DataFrame:
@@ -138,13 +143,11 @@ def link_changes_per_revision(revs: DataFrame) -> DataFrame:
 
 
 def latest_revisions(revs: DataFrame) -> DataFrame:
-    """Per page: the revision with the greatest (rev_ts, rev_id) and the
-    number of distinct revisions (``edits``)."""
-    cols = ["rev_id", "ns", "title", "rev_ts", "editor", "minor", "text"]
-    agg = revs.groupBy("page_id").agg(
-        F.max_by(F.struct(*cols), F.struct("rev_ts", "rev_id")).alias("_r"),
-        F.count(F.lit(1)).alias("edits"))
-    return agg.select("page_id", *[F.col("_r").getField(c).alias(c) for c in cols], "edits")
+    """Per page: the revision with the greatest (rev_ts, rev_id) over all
+    deliveries; where copies of it disagree, the greatest by the other columns,
+    as in the current-pages table that the feed's stream maintains."""
+    agg = revs.groupBy("page_id").agg(F.max(F.struct(*LATEST_ORDER)).alias("_r"))
+    return agg.select("page_id", *[F.col("_r").getField(c).alias(c) for c in LATEST_ORDER])
 
 
 def refreshed_page_records(dump_fields: DataFrame, latest: DataFrame) -> DataFrame:

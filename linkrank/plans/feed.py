@@ -14,9 +14,10 @@ from linkrank.sources.tables import read_table
 from linkrank.streaming import feed as S
 
 
-def revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct revisions of the feed, first delivery kept."""
-    return V.distinct_revisions(read_table(spark, tables_dir, "page_revisions"))
+def revisions(spark: SparkSession, tables_dir: str, columns: list[str] = V.NARROW_COLUMNS) -> DataFrame:
+    """Distinct revisions of the feed, first delivery kept; without comment
+    and text unless ``columns`` names them."""
+    return V.distinct_revisions(read_table(spark, tables_dir, "page_revisions"), columns)
 
 
 def dedupe_revision_deliveries(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -68,12 +69,12 @@ def page_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_changes_per_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean links added and removed by each article edit."""
-    return V.link_changes_per_revision(revisions(spark, tables_dir))
+    return V.link_changes_per_revision(revisions(spark, tables_dir, V.REVISION_COLUMNS))
 
 
 def refreshed_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct edges of the wiki as updated by the feed's latest revisions."""
-    latest = V.latest_revisions(revisions(spark, tables_dir))
+    latest = V.latest_revisions(read_table(spark, tables_dir, "page_revisions"))
     return V.edges_from_records(V.refreshed_page_records(page_fields(spark, tables_dir), latest))
 
 

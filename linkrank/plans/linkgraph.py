@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
-from linkrank.operators.rank import write_complete
+from linkrank.operators.rank import path_exists, write_complete
 from linkrank.plans.common import edges, linked, page_info
 from linkrank.plans.extraction import filter_articles, redirect_pages
 from linkrank.session import new_run_dir
@@ -75,14 +75,16 @@ def build_link_graph(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def write_graph(lp: DataFrame, out_dir: str) -> None:
-    """Store the seeded state and the dictionary of linked pages ``lp``.
+    """Store the seeded state and the dictionary of linked pages ``lp``,
+    each unless it is stored already.
 
     Linked pages feed the dictionary, the edges and the page count, so they
     are persisted for the duration of the build."""
     lp = lp.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_complete(G.build_graph(lp), f"{out_dir}/state")
-        write_complete(G.title_dictionary(lp), f"{out_dir}/id_title")
+        for name, build in (("state", G.build_graph), ("id_title", G.title_dictionary)):
+            if not path_exists(lp.sparkSession, f"{out_dir}/{name}"):
+                write_complete(build(lp), f"{out_dir}/{name}")
     finally:
         lp.unpersist()
 
@@ -185,7 +187,7 @@ def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Linked pages that no other page links to."""
     lp = linked(spark, tables_dir)
     e = G.edges_from_linked(lp)
-    linked_to = e.where(F.col("page_id") != F.col("link_id")).select(F.col("link_id").alias("page_id"))
+    linked_to = e.where(F.col("page_id") != F.col("link_id")).select(F.col("link_id").alias("page_id")).distinct()
     return G.title_dictionary(lp).distinct().join(linked_to, "page_id", "left_anti")
 
 

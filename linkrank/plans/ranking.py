@@ -129,7 +129,7 @@ def write_rank_state(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def _seeded_run(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
     """Build (once) and return the stored seeded state of a wiki run."""
-    if not path_exists(spark, f"{run_dir}/state"):
+    if not all(path_exists(spark, f"{run_dir}/{name}") for name in ("state", "id_title")):
         write_graph(linked(spark, tables_dir), run_dir)
     return spark.read.schema(S.STATE_SCHEMA).parquet(f"{run_dir}/state")
 

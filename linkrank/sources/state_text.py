@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions import patterns as P
+from linkrank.operators.rank import write_complete
 
 STATE_SCHEMA = "page_id bigint, links array<bigint>, pagerank double"
 
@@ -125,10 +126,9 @@ def report_lines(report: DataFrame) -> DataFrame:
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
     """Store the report as exactly one text file in rank order; returns its
-    numbered lines.  Fails if the folder exists."""
+    numbered lines.  The folder appears once the file is complete; fails if it exists."""
     numbered = report_lines(report)
-    (numbered.repartition(1).sortWithinPartitions("line_no").select("line")
-     .write.mode("errorifexists").text(path))
+    write_complete(numbered.repartition(1).sortWithinPartitions("line_no").select("line"), path, "text")
     return numbered
 
 

@@ -36,13 +36,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, folder: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of table ``name`` in ``folder`` as a stream.
+    """Read table ``name`` in ``folder`` as a stream.
 
-    New files named ``<name>.parquet`` or ``<name>*.parquet`` that land in the
-    folder are picked up by later micro-batches.
+    The table is a single file or a folder of part files; part files that land
+    in it later are picked up by later micro-batches.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # a pattern may match a file as well as a folder; a plain path has to be a folder
+    return reader.parquet(table_path(folder, name).replace(".parquet", "[.]parquet"))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from linkrank.operators import extract as X
 from linkrank.operators import graph as G
 from linkrank.operators.revisions import edits_per_page_hourly as edits_per_hour
-from linkrank.operators.revisions import first_delivery, unpack_first_delivery
+from linkrank.operators.revisions import (LATEST_ORDER, NARROW_COLUMNS, REVISION_COLUMNS, first_delivery,
+                                          unpack_first_delivery)
 from linkrank.sources.tables import read_table_stream
 from linkrank.streaming.sinks import BatchTable, UpsertTable, run_available
 
@@ -25,7 +26,8 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table_stream(spark, tables_dir, "page_revisions")
 
 
-def dedupe_revision_deliveries(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
+def dedupe_revision_deliveries(spark: SparkSession, tables_dir: str, run_dir: str,
+                               columns: list[str] = REVISION_COLUMNS) -> DataFrame:
     """One row per rev_id with its first delivery and the number of
     deliveries.
 
@@ -35,10 +37,10 @@ def dedupe_revision_deliveries(spark: SparkSession, tables_dir: str, run_dir: st
     Changed revisions of each micro-batch are upserted into a changelog
     table."""
     firsts = _feed(spark, tables_dir).groupBy("rev_id").agg(
-        first_delivery().alias("_r"), F.count(F.lit(1)).alias("deliveries"))
+        first_delivery(columns).alias("_r"), F.count(F.lit(1)).alias("deliveries"))
     table = UpsertTable(spark, f"{run_dir}/revisions", firsts.schema, ["rev_id"])
     run_available(firsts, f"{run_dir}/checkpoints/revisions", on_batch=table.write)
-    return unpack_first_delivery(table.read())
+    return unpack_first_delivery(table.read(), columns)
 
 
 def ingest_revision_stream(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
@@ -52,9 +54,8 @@ def ingest_revision_stream(spark: SparkSession, tables_dir: str, run_dir: str) -
     still give one answer.  Edits count the (page_id, rev_id) pairs kept by
     a streaming dedupe, whose state is those keys only."""
     cols = ["rev_id", "ns", "title", "rev_ts", "editor", "minor", "text"]
-    order = ["rev_ts", "rev_id", "ns", "title", "editor", "minor", "text"]
     feed = _feed(spark, tables_dir)
-    latest = feed.groupBy("page_id").agg(F.max(F.struct(*order)).alias("latest"))
+    latest = feed.groupBy("page_id").agg(F.max(F.struct(*LATEST_ORDER)).alias("latest"))
     latest_table = UpsertTable(spark, f"{run_dir}/current_pages", latest.schema, ["page_id"])
     run_available(latest, f"{run_dir}/checkpoints/current_pages", on_batch=latest_table.write)
     edits = (feed.dropDuplicates(["page_id", "rev_id"])
@@ -75,7 +76,7 @@ def edits_per_page_hourly(spark: SparkSession, tables_dir: str, run_dir: str) ->
     :func:`dedupe_revision_deliveries`, in this job's own run folder) and
     the hours are grouped from that settled table: one shuffle on
     (page_id, hour) with map-side partial counts."""
-    return edits_per_hour(dedupe_revision_deliveries(spark, tables_dir, run_dir))
+    return edits_per_hour(dedupe_revision_deliveries(spark, tables_dir, run_dir, NARROW_COLUMNS))
 
 
 def approx_distinct_editors_per_page(spark: SparkSession, tables_dir: str, run_dir: str,

@@ -28,10 +28,13 @@ def _split(src, name, folder, seed=3):
     table = pq.read_table(os.path.join(src, f"{name}.parquet"))
     order = np.random.default_rng(seed).permutation(table.num_rows)
     half = table.num_rows // 2
-    pq.write_table(table.take(order[:half]), os.path.join(folder, f"{name}_1.parquet"))
+    os.mkdir(os.path.join(folder, f"{name}.parquet"))
+    # a neighbour whose name starts alike is another table
+    pq.write_table(table.take(order[:3]), os.path.join(folder, f"{name}_old.parquet"))
+    pq.write_table(table.take(order[:half]), os.path.join(folder, f"{name}.parquet", "part-1.parquet"))
 
     def land_rest():
-        pq.write_table(table.take(order[half:]), os.path.join(folder, f"{name}_2.parquet"))
+        pq.write_table(table.take(order[half:]), os.path.join(folder, f"{name}.parquet", "part-2.parquet"))
     return land_rest
 
 
