@@ -95,7 +95,7 @@ def draw_mix(docs: DataFrame, **options) -> DataFrame:
 
     Rows that repeat a doc_id are drawn equally often; rows without one, and texts
     without words, are not drawn."""
-    times = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
     drawn = mix_sources(docs, **options).groupBy("doc_id").agg(times.alias("_times")).where("_times > 0")
     copies = F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy")
     return docs.join(drawn, "doc_id").select(*docs.columns, copies).drop("_copy")
