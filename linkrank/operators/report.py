@@ -21,10 +21,17 @@ def sorted_ranks(state: DataFrame) -> DataFrame:
     return with_positions(state.select("page_id", "pagerank"), rank_order())
 
 
-def top_ranks(state: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The first k rows of sorted_ranks."""
-    top = state.select("page_id", "pagerank").orderBy(*rank_order()).limit(k)
-    return top.withColumn("position", F.row_number().over(Window.orderBy(*rank_order())).cast("long"))
+def top_ranks(state: DataFrame, k: int = TOP_K, digits: int | None = None) -> DataFrame:
+    """The first k rows of sorted_ranks.
+
+    With ``digits``, ranks that agree in so many significant digits tie, so that
+    the order in which they were summed doesn't matter."""
+    order = rank_order()
+    if digits:
+        rounded = F.format_string(f"%.{digits - 1}e", "pagerank").cast("double")
+        order = [F.when(F.col("pagerank").isNotNull(), rounded).desc_nulls_last(), order[1]]
+    top = state.select("page_id", "pagerank").orderBy(*order).limit(k)
+    return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def distinct_titles(titles: DataFrame) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkrank.operators import extract as X
 from linkrank.operators import graph as G
 from linkrank.operators import rank as R
 from linkrank.operators import report as T
 from linkrank.operators.rank import PageRankLoop, SnapshotStore, path_exists, write_complete
-from linkrank.plans.common import linked, log
+from linkrank.plans.common import linked, log, page_lines
 from linkrank.plans.linkgraph import write_graph
 from linkrank.session import new_run_dir
 from linkrank.sources import state_text as S
@@ -20,6 +21,7 @@ from linkrank.sources.tables import read_table
 
 CONVERGENCE_L1 = 1e-10
 MAX_STEPS = 200
+TIE_DIGITS = 9  # ranks that agree in so many significant digits are the same
 
 
 def _state_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,10 +129,10 @@ def write_rank_state(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return S.read_lines(spark, f"{out_dir}/state_tsv")
 
 
-def _seeded_run(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
-    """Build (once) and return the stored seeded state of a wiki run."""
+def _seeded_run(spark: SparkSession, pages: DataFrame, run_dir: str) -> DataFrame:
+    """Build (once) and return the stored seeded state of a run over linked ``pages``."""
     if not all(path_exists(spark, f"{run_dir}/{name}") for name in ("state", "id_title")):
-        write_graph(linked(spark, tables_dir), run_dir)
+        write_graph(pages, run_dir)
     return spark.read.schema(S.STATE_SCHEMA).parquet(f"{run_dir}/state")
 
 
@@ -138,7 +140,7 @@ def rank_mass_per_step(spark: SparkSession, tables_dir: str, run_dir: str | None
     """Vertices, NULL ranks, rank sum, largest rank and L1 change at each of
     steps 0 to 20 from the seeded wiki graph."""
     run_dir = run_dir or new_run_dir(spark, "rank_mass_per_step")
-    start = _seeded_run(spark, tables_dir, run_dir)
+    start = _seeded_run(spark, linked(spark, tables_dir), run_dir)
     store = SnapshotStore(spark, f"{run_dir}/snapshots")
     loop = PageRankLoop(start, store=store)
     try:
@@ -164,7 +166,7 @@ def pagerank_until_converged(spark: SparkSession, tables_dir: str, run_dir: str
     """The damped update from the seeded wiki graph until the L1 change of a
     step drops below ``tol`` (or ``max_steps``)."""
     run_dir = run_dir or new_run_dir(spark, "pagerank_until_converged")
-    start = _seeded_run(spark, tables_dir, run_dir)
+    start = _seeded_run(spark, linked(spark, tables_dir), run_dir)
     loop = PageRankLoop(start, store=SnapshotStore(spark, f"{run_dir}/snapshots"))
     reached = {"step": 0}
 
@@ -222,15 +224,15 @@ def report_top_pages(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return stored
 
 
-def rank_wiki_end_to_end(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
-    """From the dump: build the graph, run twenty steps with snapshots, and
+def rank_linked_pages(pages: DataFrame, run_dir: str, digits: int | None = None) -> DataFrame:
+    """Build the graph of linked ``pages``, run twenty steps with snapshots, and
     report the top 300 titles as one file.  Rerunning with the same
-    ``run_dir`` resumes after the last complete snapshot."""
-    run_dir = run_dir or new_run_dir(spark, "rank_wiki")
-    start = _seeded_run(spark, tables_dir, run_dir)
+    ``run_dir`` resumes after the last complete output."""
+    spark = pages.sparkSession
+    start = _seeded_run(spark, pages, run_dir)
     final = run_steps(start, run_dir, R.ITERATIONS)
     titles = spark.read.schema("page_id bigint, title string").parquet(f"{run_dir}/id_title")
-    report = T.attach_titles(T.top_ranks(final), titles)
+    report = T.attach_titles(T.top_ranks(final, digits=digits), titles)
     if not path_exists(spark, f"{run_dir}/report_rows"):
         write_complete(report, f"{run_dir}/report_rows")
     stored = spark.read.schema("title string, pagerank double, position bigint").parquet(
@@ -240,10 +242,29 @@ def rank_wiki_end_to_end(spark: SparkSession, tables_dir: str, run_dir: str | No
     return stored
 
 
+def rank_wiki_end_to_end(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The top 300 titles of the dump table; see :func:`rank_linked_pages`."""
+    return rank_linked_pages(linked(spark, tables_dir), run_dir or new_run_dir(spark, "rank_wiki"))
+
+
+def rank_normalized_links(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The top 300 titles when piped and section links count as links to their page."""
+    pages = X.linked_pages(page_lines(spark, tables_dir), normalize=True)
+    return rank_linked_pages(pages, run_dir or new_run_dir(spark, "rank_normalized"), TIE_DIGITS)
+
+
+def rank_text_dump(spark: SparkSession, dump_dir: str, run_dir: str | None = None,
+                   normalize: bool = False) -> DataFrame:
+    """The top 300 titles of a dump stored as a folder of text files, one page per line."""
+    lines = S.read_lines(spark, dump_dir).withColumnRenamed("line", "html")
+    return rank_linked_pages(X.linked_pages(X.read_page_lines(lines), normalize),
+                             run_dir or new_run_dir(spark, "rank_text"), TIE_DIGITS)
+
+
 def wiki_ranks(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Row-level state after twenty steps from the seeded wiki graph."""
     run_dir = run_dir or new_run_dir(spark, "wiki_ranks")
-    return run_steps(_seeded_run(spark, tables_dir, run_dir), run_dir, R.ITERATIONS)
+    return run_steps(_seeded_run(spark, linked(spark, tables_dir), run_dir), run_dir, R.ITERATIONS)
 
 
 def top_pages_with_backlinks(spark: SparkSession, tables_dir: str, k: int = T.TOP_K) -> DataFrame:

@@ -66,3 +66,20 @@ def test_end_to_end_matches_model(spark, data_dir, folder):
         assert (gr is None) == (wr is None)
         if gr is not None:
             assert math.isclose(gr, wr, rel_tol=1e-9)
+
+
+def test_text_dump_and_normalized_links(spark, data_dir, out_dir):
+    """A text folder ranks like the table; piped links to a page count as plain ones do."""
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    lines = read_table(spark, tables_dir, "wiki_pages").where("html IS NOT NULL")
+    lines.repartition(3).write.text(f"{out_dir}/text")
+
+    def names(report):
+        return sorted((r.position, r.title) for r in report.collect())
+
+    want = {title for _, title in names(ranking.rank_wiki_end_to_end(spark, tables_dir))}
+    assert {title for _, title in names(ranking.rank_text_dump(spark, f"{out_dir}/text"))} == want
+    piped = lines.selectExpr(r"regexp_replace(html, '\\[\\[([A-Za-z0-9 ]+)\\]\\]', '[[$1|label]]') AS html")
+    piped.write.text(f"{out_dir}/piped")
+    assert names(ranking.rank_text_dump(spark, f"{out_dir}/piped", normalize=True)) == names(
+        ranking.rank_normalized_links(spark, tables_dir))
