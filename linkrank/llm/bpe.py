@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 # Pieces that are encoded one by one: contractions, words, numbers, other signs, white space
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHUNK = 200  # texts encoded at once
-_MAX_PIECES = 2_000_000  # known pieces of a task, which then starts afresh
+_MAX_PIECES = 1_000_000  # known pieces of a task, which then starts afresh
 
 
 def read_ranks(path: str) -> bytes:
