@@ -68,6 +68,10 @@ def confirmed_components(nodes: np.ndarray, labels: np.ndarray, sets: list[np.nd
     sizes = np.array([len(s) for s in sets])
     registers = np.array([sketch(s) for s in sets]) if len(sets) > 2 else None
     roots = np.array([root(x) for x in labels.tolist()])
+    # shingles numbered within the group, so a pair's overlap is a table lookup
+    found, numbered = np.unique(np.concatenate(sets), return_inverse=True)
+    numbered = np.split(numbered, np.cumsum(sizes)[:-1])
+    inside = np.zeros(len(found), bool)
     for i in range(1, len(sets)):
         others = np.flatnonzero(roots[:i] != roots[i])
         others = others[np.minimum(sizes[i], sizes[others]) >= threshold * np.maximum(sizes[i], sizes[others])]
@@ -75,15 +79,19 @@ def confirmed_components(nodes: np.ndarray, labels: np.ndarray, sets: list[np.nd
             likely, drop = compare(registers[i], int(sizes[i]), registers[others], sizes[others], threshold)
             order = np.argsort(-likely, kind="stable")
             others = others[order][drop[order] < _IMPLAUSIBLE]
+        if not len(others):
+            continue
+        inside[numbered[i]] = True
         for j in others.tolist():
             a, b = roots[i], roots[j]
             if a == b:
                 continue
-            shared = int(np.isin(sets[i], sets[j], assume_unique=True).sum())
+            shared = np.count_nonzero(inside[numbered[j]])
             if shared >= threshold * (sizes[i] + sizes[j] - shared):
                 low, high = min(a, b), max(a, b)
                 parent[high] = low
                 roots[roots == high] = low
+        inside[numbered[i]] = False
     return roots
 
 
