@@ -80,8 +80,9 @@ def order_rules(rules: list[Rule], docs: DataFrame, sample_rows: int = SAMPLE_RO
     """Sort rules by the share of sampled rows that they reject per second.
 
     The sample is kept in executor memory while each rule runs over it alone;
-    the time of a job without a rule is taken off."""
-    sample = docs.limit(sample_rows).persist()
+    the time of a job without a rule is taken off.  One task reads it and stops at
+    the last row needed; a plain limit would fetch that many rows from every partition."""
+    sample = docs.coalesce(1).limit(sample_rows).persist()
 
     def timed(rejects: Column) -> tuple[float, int]:
         best, hits = float("inf"), 0
