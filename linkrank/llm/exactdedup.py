@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.words import lower_ascii
 from linkrank.operators.iterative import Scratch
 
 SHARD_ROWS = 50_000
@@ -142,6 +143,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without those that exact_duplicates does not keep."""
-    copies = exact_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without those that exact_duplicates does not keep.
+
+    Rows are told apart by doc_id and text, so a row stays if only another one
+    with its doc_id, or without a doc_id like it, is a copy."""
+    copies = (exact_duplicates(docs).where("NOT kept")
+              .select(F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_text")).distinct())
+    own_text = F.sha2(lower_ascii(F.coalesce(F.col("text").cast("string"), F.lit(""))), 256)
+    same = F.col("doc_id").eqNullSafe(F.col("_copy_id")) & (F.col("_own_text") == F.col("_copy_text"))
+    return docs.withColumn("_own_text", own_text).join(copies, same, "left_anti").select(docs.columns)

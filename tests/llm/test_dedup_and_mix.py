@@ -35,6 +35,12 @@ def test_exact_duplicates(documents):
     assert exact_duplicates(documents().limit(0)).count() == 0
 
 
+def test_only_copies_are_dropped_where_rows_share_an_id(documents):
+    docs = documents((1, "Same"), (1, "own text"), (2, "same"), (None, "SAME"), (None, "alone"))
+    left = sorted((r.text for r in drop_exact_duplicates(docs).collect()))
+    assert left == ["alone", "own text", "same"]
+
+
 def test_repeated_passages_leave_the_later_document(documents):
     def line(i):
         return " ".join(f"{i}w{k}" for k in range(12))
