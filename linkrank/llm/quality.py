@@ -30,20 +30,24 @@ class Rule:
 
 
 def _repeated_words(found: Column) -> Column:
-    """Words that lie in a three-word window found twice or more."""
+    """Words that lie in a three-word window found twice or more.
+
+    Windows are hashed, and only a text whose hashes repeat has them sorted."""
     starts = F.when(F.size(found) > 3, F.sequence(F.lit(0), F.size(found) - 3)).otherwise(
         F.array().cast("array<int>"))
-    windows = F.transform(starts, lambda i: F.struct(
-        F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2)).alias("key"), i.alias("at")))
+    hashes = F.transform(starts, lambda i: F.xxhash64(F.get(found, i), F.get(found, i + 1), F.get(found, i + 2)))
+
+    def with_equal_neighbour(ordered: Column) -> Column:
+        return F.filter(ordered, lambda window, i: (window["key"] == F.get(ordered, i - 1)["key"])
+                        | (window["key"] == F.get(ordered, i + 1)["key"]))
 
-    def equal_neighbours(ordered: Column) -> Column:
-        following = F.slice(ordered, F.lit(2), F.greatest(F.size(ordered), F.lit(1)))
-        return F.zip_with(ordered, following, lambda a, b: F.when(
-            a["key"] == b["key"], F.array(a["at"], b["at"])).otherwise(F.array().cast("array<int>")))
+    def covered(keys: Column) -> Column:
+        windows = F.sort_array(F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("at"))))
+        inside = F.transform(let(windows, with_equal_neighbour), lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))
+        return F.size(F.array_distinct(F.flatten(inside)))
 
-    twice = F.flatten(let(F.sort_array(windows), equal_neighbours))
-    covered = F.flatten(F.transform(F.array_distinct(twice), lambda i: F.array(i, i + 1, i + 2)))
-    return F.size(F.array_distinct(covered)).cast("bigint")
+    return let(hashes, lambda keys: F.when(F.size(F.array_distinct(keys)) < F.size(keys), covered(keys))
+               .otherwise(0)).cast("bigint")
 
 
 def text_measures(text: Column, found: Column) -> dict[str, Column]:
@@ -131,6 +135,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that no rule rejects, with their columns unchanged."""
     text = F.col("text").cast("string")
-    measures = text_measures(text, words(text))
-    rules = order_rules([*base_rules(measures), *style_rules(measures, text)], docs.select("text"))
-    return docs.where(first_rejection(rules).isNull())
+
+    def rules(found: Column) -> list[Rule]:
+        measures = text_measures(text, found)
+        return [*base_rules(measures), *style_rules(measures, text)]
+
+    order = [rule.name for rule in order_rules(rules(words(text)), docs.select("text"))]
+    # the words are split once, and the rules that follow a rejection still cost nothing
+    rejection = let(words(text), lambda found: first_rejection(
+        sorted(rules(found), key=lambda rule: order.index(rule.name))))
+    return docs.where(rejection.isNull())
