@@ -18,7 +18,7 @@ QUANTILES = [0.5, 0.9, 0.99, 0.999]
 def approx_distinct_link_targets(mentions: DataFrame, titles: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct link texts and distinct link texts that are titles."""
     t = titles.select(F.col("title").alias("outlink"), F.lit(True).alias("_t")).distinct()
-    flagged = mentions.select("outlink").join(t, "outlink", "left")
+    flagged = mentions.select("outlink").distinct().join(t, "outlink", "left")
     return flagged.agg(
         F.approx_count_distinct("outlink", rsd).cast("double").alias("targets"),
         F.approx_count_distinct(F.when(F.col("_t"), F.col("outlink")), rsd).cast("double")

@@ -95,10 +95,14 @@ def namespace_page_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Non-empty dump lines that occur more than once, with their count."""
-    raw = dump(spark, tables_dir).where(F.col("html").isNotNull() & (F.col("html") != ""))
-    return (raw.groupBy("html").agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") >= 2))
+    """Non-empty dump lines that occur more than once, with their count.
+
+    Lines are counted by digest; only those that repeat are fetched."""
+    raw = (dump(spark, tables_dir).where(F.col("html").isNotNull() & (F.col("html") != ""))
+           .select("html", F.sha2("html", 256).alias("digest")))
+    repeated = raw.groupBy("digest").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    return (raw.join(repeated, "digest").groupBy("digest")
+            .agg(F.any_value("html").alias("html"), F.any_value("copies").alias("copies")).drop("digest"))
 
 
 def redirect_pages(articles: DataFrame) -> DataFrame:

@@ -196,7 +196,7 @@ def dead_end_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     info = page_info(spark, tables_dir)
     e = G.edges_from_linked(linked(spark, tables_dir))
     pages = info.groupBy("page_id", "title").agg(F.max(F.col("outlinks_count") > 0).alias("has_links"))
-    return pages.join(e.select("page_id"), "page_id", "left_anti")
+    return pages.join(e.select("page_id").distinct(), "page_id", "left_anti")
 
 
 def reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
