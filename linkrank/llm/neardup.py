@@ -8,7 +8,8 @@
 3. Inside a group the sketches' joint likelihood rules out pairs and the full
    sets decide the rest.  Groups beyond one task's size are worked in blocks:
    first all blocks meet a few shared members of the group, which joins most of
-   it, then the members left over meet every block.
+   it.  Then the members left over are compared with each other and with the
+   joined part, two blocks to a task, so no task outgrows that size.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.setsketch import compare, sketch
@@ -123,23 +124,36 @@ def _merge_labels(rows: DataFrame) -> DataFrame:
 
 def _large_groups(members: DataFrame, threshold: float, block_rows: int, scratch: Scratch) -> DataFrame:
     """(node, label) of the groups that span several blocks."""
-    join = _joined(threshold)
-    blocks = F.ceil(F.col("size") / block_rows).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
+    def compared(rows: DataFrame, *task: str) -> DataFrame:
+        return (rows.select("grp", "node", "label", "shingles", *task).groupBy("grp", *task)
+                .applyInPandas(_joined(threshold), "node bigint, label bigint"))
 
-    def in_blocks(rows: DataFrame, guests) -> DataFrame:
-        """Every row in its own block, and guests in all blocks."""
-        every = F.when(guests, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
-        dealt = rows.select("grp", "node", "label", "shingles", F.explode(every).alias("block"))
-        return scratch.keep(dealt.groupBy("grp", "block").applyInPandas(join, "node bigint, label bigint"))
+    def block(rows: Column, size: int) -> tuple[Column, Column]:
+        """Number of blocks for so many rows, and the block of a row."""
+        blocks = F.ceil(rows / size).cast("int")
+        return blocks, F.pmod(F.xxhash64("node"), blocks).cast("int")
 
+    blocks, own = block(F.col("size"), block_rows)
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("size")) < _SHARED_MEMBERS
-    labels = scratch.keep(_merge_labels(in_blocks(members.withColumn("label", F.col("node")), shared)))
-    counted = members.select("grp", "node").join(labels, "node").groupBy("grp", "label").count()
-    main = counted.groupBy("grp").agg(F.max_by("label", F.struct("count", "label")).alias("main"))
-    labelled = members.join(labels, "node").join(main, "grp")
-    rest = in_blocks(labelled, F.col("label") != F.col("main"))
-    return _merge_labels(rest.unionByName(labels))
+    dealt = members.withColumn("label", F.col("node")).withColumn(
+        "block", F.explode(F.when(shared, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
+    labels = scratch.keep(_merge_labels(scratch.keep(compared(dealt, "block"))))
+
+    counted = members.select("grp", "node", "size").join(labels, "node").groupBy("grp", "size", "label").count()
+    main = (counted.groupBy("grp", "size").agg(F.max(F.struct("count", "label")).alias("top"))
+            .select("grp", F.col("top.label").alias("main"), F.col("top.count").alias("joined"),
+                    (F.col("size") - F.col("top.count")).alias("left")).where("left > 0"))
+    # blocks of members left over come first, then those of the joined part, whose rows needn't meet each other
+    half = max(1, block_rows // 2)
+    (left_blocks, left_own), (joined_blocks, joined_own) = block(F.col("left"), half), block(F.col("joined"), half)
+    is_left = F.col("label") != F.col("main")
+    own = F.when(is_left, left_own).otherwise(left_blocks + joined_own)
+    others = F.sequence(F.lit(0), left_blocks - 1 + F.when(is_left, joined_blocks).otherwise(0))
+    pairs = (members.join(labels, "node").join(main, "grp").withColumn("own", own)
+             .withColumn("other", F.explode(others)).where("own != other")
+             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+    links = scratch.keep(compared(pairs, "low", "high").where("node != label").distinct())
+    return _merge_labels(links.unionByName(labels))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75,

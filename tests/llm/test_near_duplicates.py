@@ -6,9 +6,11 @@ import random
 import numpy as np
 import pytest
 
+from linkrank.llm import neardup
 from linkrank.llm.neardup import drop_near_duplicates, near_duplicates
 from linkrank.llm.setsketch import compare, merge, sketch
 from linkrank.llm.shingles import shingle_set, word_hashes
+from linkrank.operators.iterative import Scratch
 
 SCHEMA = "doc_id bigint, text string, source string, label string"
 
@@ -63,6 +65,29 @@ def test_components_equal_those_of_all_pairs(spark, texts, block_rows):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_tasks_stay_small_in_a_large_group_with_few_links(spark, monkeypatch):
+    """Made-up texts in one candidate group: 380 unrelated ones and ten pairs of near copies."""
+    rng = random.Random(12)
+    texts = [" ".join(f"u{rng.randrange(10 ** 6)}" for _ in range(60)) for _ in range(390)]
+    texts += [f"{t} more" for t in texts[:10]]
+    compare_rows = neardup._joined
+
+    def bounded(threshold):
+        inner = compare_rows(threshold)
+
+        def run(unit):
+            if len(unit) > 200:
+                raise ValueError(f"{len(unit)} rows in one task")
+            return inner(unit)
+        return run
+
+    monkeypatch.setattr(neardup, "_joined", bounded)
+    rows = [(i, 0, shingle_set(t, 5).tobytes(), len(texts)) for i, t in enumerate(texts)]
+    members = spark.createDataFrame(rows, "node bigint, grp bigint, shingles binary, size bigint")
+    got = neardup._large_groups(members, 0.75, 80, Scratch(spark, "large-group"))
+    assert {r.node: r.label for r in got.collect()} == all_pairs_components(dict(enumerate(texts)))
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", None, None), (1, "a b c", None, None), (None, "a b c", None, None), (2, "A\tb  c ", None, None)]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
