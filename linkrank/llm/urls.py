@@ -56,10 +56,26 @@ def _with_features(urls: DataFrame) -> DataFrame:
     return hashing.transform(urls.withColumn("grams", _grams(F.col("host"), F.col("path")))).drop("grams")
 
 
+def _training_rows(labelled: DataFrame) -> DataFrame:
+    """Up to half of TRAINING_ROWS distinct URLs of each verdict, first by a hash of the URL.
+
+    The URLs are counted first, so only those whose hash can be among the first are sorted."""
+    urls = (labelled.where(F.col("verdict").isNotNull())
+            .select("host", "path", (F.col("verdict") == BLOCK).cast("double").alias("label")).distinct()
+            .withColumn("place", F.xxhash64("host", "path")))
+    most = TRAINING_ROWS // 2
+    counts = {r.label: r["count"] for r in urls.groupBy("label").count().collect()}
+
+    def first(label: float) -> DataFrame:
+        share = min(1.0, (most + 10 * most ** 0.5) / max(counts.get(label, 0), 1))
+        near = urls.where((F.col("label") == label) & (F.col("place") / 2.0 ** 64 + 0.5 <= share))
+        return near.orderBy("place", "host", "path").limit(most)
+    return first(0.0).unionByName(first(1.0))
+
+
 def fit_url_model(labelled: DataFrame) -> LogisticRegressionModel | None:
     """Fit on (host, path, verdict) rows; None unless both verdicts occur."""
-    examples = (_with_features(labelled.where(F.col("verdict").isNotNull()).limit(TRAINING_ROWS))
-                .withColumn("label", (F.col("verdict") == BLOCK).cast("double")).select("features", "label").persist())
+    examples = _with_features(_training_rows(labelled)).select("features", "label").persist()
     try:
         if examples.select("label").distinct().count() < 2:
             return None

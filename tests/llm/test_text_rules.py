@@ -74,3 +74,13 @@ def test_model_judges_unseen_urls(spark):
     pages = spark.createDataFrame([(i, u) for i, (u, _) in enumerate(rows[300:])], "page_id bigint, url string")
     got = judge_urls(pages, rules=(), labelled=labelled).collect()
     assert sum(r.verdict == rows[300 + r.page_id][1] for r in got) >= 95
+
+
+def test_model_learns_both_verdicts_from_a_sorted_table(spark):
+    """Made-up sites in order of verdict, the first with thousands of pages and repeated URLs."""
+    rows = [(i, f"http://shop{i % 7}.com/text/{i % 6000}") for i in range(12_000)]
+    rows += [(20_000 + i, f"http://shop{i % 7}.net/es/ads/{i}") for i in range(300)]
+    rows += [(30_000 + i, f"http://shop{i % 7}.org/es/ads/{7 * i}") for i in range(50)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string").coalesce(1)
+    got = judge_urls(pages).where("rule IS NULL").collect()
+    assert len(got) == 50 and sum(r.verdict == "block" for r in got) >= 45
