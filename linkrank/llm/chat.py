@@ -46,11 +46,12 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 class Renderer:
     """Renders one conversation turn by turn.
 
-    The template sees all turns of a conversation of up to ``context`` turns.  Of a
-    longer one it sees at least the last half of that number, so the work for a turn
-    doesn't grow with the conversation."""
+    The template sees all turns so far.  ``context`` is for templates whose text for
+    a turn doesn't depend on earlier turns: they see at most so many turns, and at
+    least half as many of a longer conversation, so the work for a turn doesn't
+    grow with the conversation."""
 
-    def __init__(self, template: Template, context: int = 64):
+    def __init__(self, template: Template, context: int | None = None):
         self._template, self._context = template, context
         self._history: list[dict[str, str]] = []
         self._before = ""
@@ -58,7 +59,7 @@ class Renderer:
     def add(self, role: str, text: str) -> tuple[str, int, int, bool]:
         """What the turn adds, where its text begins and ends in that, and whether
         the template changed the text before it."""
-        if len(self._history) >= self._context:
+        if self._context and len(self._history) >= self._context:
             self._history = self._history[-(self._context // 2):]
             self._before = self._template(self._history)
         message = {"role": role, "text": text}
@@ -79,22 +80,24 @@ _TURNS = pa.schema([("conv_id", pa.int64()), ("role", pa.string()), ("formatted"
                     ("text_start", pa.int32()), ("text_end", pa.int32()), ("rewritten", pa.bool_())])
 
 
-def format_turns(turns: DataFrame, template: Template = chat_markup) -> DataFrame:
+def format_turns(turns: DataFrame, template: Template = chat_markup, context: int | None = None) -> DataFrame:
     """Each turn's part of the formatted conversation, with the span of its text.
 
     Takes conv_id, turn, role and text, where a null role or text counts as empty.
     Turns are ordered by turn, null first, then role and text; rows without conv_id
     are one conversation.  A conversation's rows come out one after another, and
     their ``formatted`` parts joined are the whole.  ``rewritten`` marks turns at
-    which the template changed earlier text: their parts can't be joined."""
+    which the template changed earlier text: their parts can't be joined.  Only a
+    template that formats each turn independently of earlier ones may be given a
+    ``context``, the number of turns that it sees at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, renderer = object(), Renderer(template)
+        current, renderer = object(), Renderer(template, context)
         for batch in batches:
             out = []
             for conv_id, role, text in zip(*[batch.column(c).to_pylist() for c in ("conv_id", "role", "text")],
                                            strict=True):
                 if conv_id != current:
-                    current, renderer = conv_id, Renderer(template)
+                    current, renderer = conv_id, Renderer(template, context)
                 out.append((conv_id, role or "", *renderer.add(role or "", text or "")))
             columns = zip(*out, strict=True) if out else [[]] * len(_TURNS)
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _TURNS, strict=True)],
@@ -152,5 +155,6 @@ def summarise_conversations(turns: DataFrame) -> DataFrame:
         if digest:
             yield pa.RecordBatch.from_pylist([digest.row(current)], schema=_SUMMARY)
 
-    return format_turns(turns).mapInArrow(run, "conv_id bigint, n_turns bigint, turns_sha256 string, "
-                                               "loss_chars bigint, loss_sha256 string, formatted_chars bigint")
+    # chat_markup formats every message by itself
+    return format_turns(turns, context=64).mapInArrow(run, "conv_id bigint, n_turns bigint, turns_sha256 string, "
+                                                           "loss_chars bigint, loss_sha256 string, formatted_chars bigint")

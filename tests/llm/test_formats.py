@@ -58,6 +58,18 @@ def test_templates_that_rewrite_history_are_noticed():
     assert [counted.add("user", "x")[3] for _ in range(3)] == [False, True, True]
 
 
+def test_templates_see_the_whole_conversation(spark):
+    """Made-up chat turns for a template that numbers them."""
+    def numbered(messages):
+        return "".join(f"{i} of {messages[0]['text']}: {m['text']}\n" for i, m in enumerate(messages))
+
+    rows = [(1, t, "user", f"turn {t}") for t in range(150)]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    got = chat.format_turns(turns, numbered).collect()
+    assert "".join(r.formatted for r in got) == numbered([{"text": text} for *_, text in rows])
+    assert [r.formatted[r.text_start:r.text_end] for r in got][1:] == [text for *_, text in rows][1:]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
