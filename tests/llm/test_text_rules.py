@@ -3,7 +3,7 @@
 import random
 import re
 
-from linkrank.llm.licenses import scan_licenses
+from linkrank.llm.licenses import TEMPLATES, scan_licenses
 from linkrank.llm.quality import judge_quality, keep_good_texts
 from linkrank.llm.urls import judge_urls
 
@@ -53,6 +53,18 @@ def test_licence_notices(documents):
     assert got[1].matched_text == "Released under the MIT license" and got[1].dice == 1.0
 
 
+def test_licence_notices_inside_other_words(documents):
+    """Made-up texts around common notices."""
+    full = {name: text for name, text in TEMPLATES if len(text) > 900}
+    gpl = "This work is licensed under the GNU General Public License, version"
+    rows = [(1, "You may copy the code as you like. Licensed under the MIT License. Have fun with it, and write to us."),
+            (2, f"/* Copyright 2020 Some One. {full['MIT']} */ int main() {{ return 0; }}"), (3, f"First words. {gpl} 2. Last words."),
+            (4, f"First words. {gpl} 3. And more: {gpl} 2. Last words."), (5, "We are licensed under the laws of the land.")]
+    got = {r.doc_id: r for r in scan_licenses(documents(*rows)).collect()}
+    assert {i: r.licenses for i, r in got.items()} == {1: ["MIT"], 2: ["MIT"], 3: ["GPL-2.0"], 4: ["GPL-2.0", "GPL-3.0"], 5: []}
+    assert got[1].matched_text == "Licensed under the MIT License" and got[1].dice == 1.0
+
+
 def test_rules_and_parts_of_urls(spark):
     urls = {1: ("https://Example.com/en/1?q", "example.com", "/en/1", "example.com/en/", "block"),
             2: ("http://a.www.example.com/en/#x", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
