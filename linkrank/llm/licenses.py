@@ -151,9 +151,7 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     likely = let(F.array_intersect(_bigrams(_terms(text)), "wording"), lambda own: F.filter(
         "templates", lambda t: F.size(F.array_intersect(t["pairs"], own)) >= span * F.size(t["pairs"])))
     parts = F.array_distinct(F.concat(F.array(text), F.split(text, r"\n\s*\n"), F.split(text, "\n")))
-    longest = max(len(t) for _, t in templates)
-    # a match has at most (2 - t) / t times the template's bigrams; words and gaps of ten characters are ample
-    near = F.filter(parts, lambda p: (F.length(p) <= 10 * longest) & p.rlike(r"\S\s+\S"))
+    near = F.filter(parts, lambda p: p.rlike(r"\S\s+\S"))
     matches = F.transform(near, lambda p: let(_bigrams(_terms(p)), lambda pairs: F.struct(
         _best_match(pairs, F.col("likely"), threshold).alias("best"), p.alias("part"))))
     found = F.when(F.size("likely") > 0, F.filter(F.concat(matches, _window_matches(text, F.col("likely"), threshold)),

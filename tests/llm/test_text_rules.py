@@ -65,6 +65,13 @@ def test_licence_notices_inside_other_words(documents):
     assert got[1].matched_text == "Licensed under the MIT License" and got[1].dice == 1.0
 
 
+def test_long_lines_of_few_bigrams_are_compared(documents):
+    """A made-up notice with one of its words repeated many times."""
+    docs = documents((1, f"one two three four{' four' * 500} five six seven eight"))
+    got = scan_licenses(docs, templates=(("X", "one two three four five six seven eight"),)).first()
+    assert got.licenses == ["X"] and round(got.dice, 3) == round(14 / 15, 3)
+
+
 def test_rules_and_parts_of_urls(spark):
     urls = {1: ("https://Example.com/en/1?q", "example.com", "/en/1", "example.com/en/", "block"),
             2: ("http://a.www.example.com/en/#x", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
