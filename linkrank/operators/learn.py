@@ -7,10 +7,11 @@ times; the embedding is a weighted sum of the normalised iterates.  A
 neighbour average is an explode of vector entries, a join and a sum per
 (page, dimension), so hub pages are combined map-side.
 
-Link scores train a logistic regression (Spark ML) on links whose reverse
-link exists or not, with features from embeddings, common neighbours and
-degrees, and score every link whose reverse is missing: how likely the
-target page is to link back.
+Link scores tell how likely a missing link is.  Candidates are the pages that
+link to a page without a link back, and all unlinked pages that share a
+neighbour with it.  A logistic regression (Spark ML) learns from a graph in
+which a share of the links is hidden: which of its candidates are hidden links.
+Features come from that graph alone, so no link is among its own features.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from linkrank.operators.iterative import Scratch
 DIM = 32
 SPARSITY = 3
 ITERATION_WEIGHTS = (0.0, 1.0, 1.0, 1.0)
+HUB_PART = 1_000  # neighbours of a page that one join key pairs with as many others
 
 
 def _initial_entries(vertices: DataFrame, dim: int, seed: int) -> DataFrame:
@@ -79,76 +81,73 @@ def page_embeddings(edges: DataFrame, dim: int = DIM, seed: int = 11,
             .select("page_id", F.when(F.col("_m").isNotNull(), dense).otherwise(base_dense).alias("embedding")))
 
 
-def edge_common_neighbours(edges: DataFrame) -> DataFrame:
-    """(a, b, common) for undirected neighbour pairs a < b with at least one
-    common neighbour, from the degree-oriented triangle join (each triangle
-    adds one to each of its three sides)."""
+def common_neighbours(edges: DataFrame) -> DataFrame:
+    """(u, v, common) for all ordered pairs of pages with a common neighbour in
+    the undirected graph.
+
+    The neighbours of a page are cut into parts of about HUB_PART, and every two
+    parts meet in a join key of their own, so no task makes all pairs of a hub."""
     nbr = G.undirected_neighbours(edges)
-    deg = nbr.groupBy(F.col("src").alias("v")).agg(F.count(F.lit(1)).alias("deg"))
-    und = nbr.where(F.col("src") < F.col("dst"))
-    ends = (und.join(deg.select(F.col("v").alias("src"), F.col("deg").alias("ds")), "src")
-            .join(deg.select(F.col("v").alias("dst"), F.col("deg").alias("dd")), "dst"))
-    first = (F.col("ds") < F.col("dd")) | ((F.col("ds") == F.col("dd")) & (F.col("src") < F.col("dst")))
-    o = ends.select(F.when(first, F.col("src")).otherwise(F.col("dst")).alias("a"),
-                    F.when(first, F.col("dst")).otherwise(F.col("src")).alias("b"))
-    tri = (o.join(o.select(F.col("a").alias("b"), F.col("b").alias("c")), "b")
-           .join(o.select("a", F.col("b").alias("c")), ["a", "c"], "left_semi"))
-    sides = tri.select(F.explode(F.array(F.array("a", "b"), F.array("b", "c"), F.array("a", "c"))).alias("s"))
-    lo = F.least(F.col("s")[0], F.col("s")[1])
-    hi = F.greatest(F.col("s")[0], F.col("s")[1])
-    return sides.groupBy(lo.alias("a"), hi.alias("b")).agg(F.count(F.lit(1)).alias("common"))
-
-
-def _features(edges: DataFrame, emb: DataFrame) -> DataFrame:
-    """One row per directed edge u->v (u != v): label (the reverse edge
-    exists) and features."""
+    parts = nbr.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / HUB_PART).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int")
+    dealt = (nbr.join(parts, "src").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    left = dealt.select("src", F.col("own").alias("i"), F.col("other").alias("j"), F.col("dst").alias("u"))
+    right = dealt.select("src", F.col("other").alias("i"), F.col("own").alias("j"), F.col("dst").alias("v"))
+    return (left.join(right, ["src", "i", "j"]).where("u < v").groupBy("u", "v").agg(F.count(F.lit(1)).alias("common"))
+            .select("common", F.explode(F.array(F.array("u", "v"), F.array("v", "u"))).alias("pair"))
+            .select(F.col("pair")[0].alias("u"), F.col("pair")[1].alias("v"), "common"))
+
+
+def link_candidates(edges: DataFrame, emb: DataFrame) -> DataFrame:
+    """One row per missing link u->v between pages that are linked the other way
+    or share a neighbour, with its features."""
     e = edges.where(F.col("page_id") != F.col("link_id")).select(
-        F.col("page_id").alias("u"), F.col("link_id").alias("v"))
-    rev = e.select(F.col("v").alias("u"), F.col("u").alias("v"), F.lit(1.0).alias("label"))
-    out_deg = e.groupBy(F.col("u").alias("x")).agg(F.count(F.lit(1)).alias("out_d"))
-    in_deg = e.groupBy(F.col("v").alias("x")).agg(F.count(F.lit(1)).alias("in_d"))
-    common = edge_common_neighbours(edges)
-    eu = emb.select(F.col("page_id").alias("u"), F.col("embedding").alias("eu"))
-    ev = emb.select(F.col("page_id").alias("v"), F.col("embedding").alias("ev"))
-    f = (e.join(rev, ["u", "v"], "left")
-         .join(eu, "u").join(ev, "v")
-         .join(out_deg.select(F.col("x").alias("v"), F.col("out_d").alias("v_out")), "v", "left")
-         .join(in_deg.select(F.col("x").alias("u"), F.col("in_d").alias("u_in")), "u", "left")
-         .join(common.select(F.col("a").alias("u"), F.col("b").alias("v"), "common"), ["u", "v"], "left")
-         .join(common.select(F.col("a").alias("v"), F.col("b").alias("u"), F.col("common").alias("common2")),
-               ["u", "v"], "left"))
+        F.col("page_id").alias("u"), F.col("link_id").alias("v")).distinct()
+    back = e.select(F.col("v").alias("u"), F.col("u").alias("v"), F.lit(1.0).alias("linked_back"), F.lit(0).alias("common"))
+    near = common_neighbours(edges).select("u", "v", F.lit(0.0).alias("linked_back"), "common")
+    pairs = (back.unionByName(near).groupBy("u", "v")
+             .agg(F.max("linked_back").alias("linked_back"), F.max("common").alias("common"))
+             .join(e, ["u", "v"], "left_anti"))
+    out_deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("u_out"))
+    in_deg = e.groupBy("v").agg(F.count(F.lit(1)).alias("v_in"))
+    f = (pairs.join(emb.select(F.col("page_id").alias("u"), F.col("embedding").alias("eu")), "u")
+         .join(emb.select(F.col("page_id").alias("v"), F.col("embedding").alias("ev")), "v")
+         .join(out_deg, "u", "left").join(in_deg, "v", "left"))
     cos = F.aggregate(F.zip_with("eu", "ev", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    return f.select(
-        "u", "v", F.coalesce("label", F.lit(0.0)).alias("label"),
-        cos.alias("cosine"),
-        F.log1p(F.coalesce("v_out", F.lit(0))).alias("log_v_out"),
-        F.log1p(F.coalesce("u_in", F.lit(0))).alias("log_u_in"),
-        F.log1p(F.coalesce("common", "common2", F.lit(0))).alias("log_common"))
+    return f.select("u", "v", "linked_back", cos.alias("cosine"),
+                    F.log1p(F.coalesce("u_out", F.lit(0))).alias("log_u_out"),
+                    F.log1p(F.coalesce("v_in", F.lit(0))).alias("log_v_in"), F.log1p("common").alias("log_common"))
 
 
-FEATURES = ["cosine", "log_v_out", "log_u_in", "log_common"]
+FEATURES = ["linked_back", "cosine", "log_u_out", "log_v_in", "log_common"]
 
 
 def link_prediction(edges: DataFrame, emb: DataFrame, holdout: float = 0.2, seed: int = 5):
-    """Train on a hash-split share of the links and score the missing
-    reverse links.
-
-    Returns (scores, auc): scores is (page_id, link_id, score) for every link
-    u->v without v->u, scoring the candidate v->u (page_id v, link_id u);
-    auc is the area under the ROC curve on the held-out links."""
-    spark = edges.sparkSession
-    scratch = Scratch(spark, "link_prediction")
-    feats = scratch.keep(_features(edges, emb))
-    assembled = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(feats)
-    held = _uniform_pair("u", "v", seed) < holdout
+    """Score the missing links between pages that are linked one way or share a neighbour.
+
+    Returns (scores, auc): scores is (page_id, link_id, score) for every such
+    link page_id->link_id.  The model learns to find the share ``holdout`` of the
+    links that is hidden from it; auc is the area under the ROC curve on the
+    same share of the candidates, which it doesn't learn from."""
+    scratch = Scratch(edges.sparkSession, "link_prediction")
+    edges, emb = scratch.keep(edges.select("page_id", "link_id").distinct()), scratch.keep(emb)
+    hidden = _uniform_pair("page_id", "link_id", seed) < holdout
+    seen = edges.where(~hidden)
+    found = edges.where(hidden).select(F.col("page_id").alias("u"), F.col("link_id").alias("v"), F.lit(1.0).alias("label"))
+    examples = scratch.keep(link_candidates(seen, scratch.keep(page_embeddings(seen))).join(found, ["u", "v"], "left")
+                            .withColumn("label", F.coalesce("label", F.lit(0.0))))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    assembled = assembler.transform(examples)
+    held = _uniform_pair("u", "v", seed + 1) < holdout
     train, test = assembled.where(~held), assembled.where(held)
     model = LogisticRegression(maxIter=50, regParam=0.01, featuresCol="features", labelCol="label").fit(train)
     auc = None
-    if test.limit(1).count() > 0 and test.select("label").distinct().count() == 2:
+    if test.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
             model.transform(test))
-    scored = model.transform(assembled.where(F.col("label") == 0.0))
-    scores = scored.select(F.col("v").alias("page_id"), F.col("u").alias("link_id"),
+    scored = model.transform(assembler.transform(link_candidates(edges, emb)))
+    scores = scored.select(F.col("u").alias("page_id"), F.col("v").alias("link_id"),
                            _prob_of_one(F.col("rawPrediction")).alias("score"))
     return scores, auc
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators import approx as P
 from linkrank.operators import graph as G
 from linkrank.operators import learn as L
+from linkrank.operators.iterative import Scratch
 from linkrank.plans.common import edges, linked, seeded_state
 
 
@@ -39,8 +40,8 @@ def page_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_prediction_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of missing reverse links between pages, from a model trained
-    on the link graph."""
-    e = edges(spark, tables_dir)
+    """Scores of missing links between pages that are linked one way or share
+    a neighbour, from a model trained on the link graph."""
+    e = Scratch(spark, "link-scores").keep(edges(spark, tables_dir))
     scores, _ = L.link_prediction(e, L.page_embeddings(e))
     return scores
