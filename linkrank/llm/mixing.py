@@ -62,40 +62,48 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     Takes ``doc_id``, ``source`` and ``text``; a document's size is its number of
     words, 0 for a null text.  ``taken`` counts the words that the mix takes from
     it: its size times the copies taken.  The shuffle depends on ``seed`` and the
-    ids alone, so reruns agree; rows that repeat an id count one by one, and those
-    equal in id and size are alike.  An empty table gives no rows."""
+    ids, and on the texts of rows that repeat an id or have none, so reruns agree.
+    An empty table gives no rows."""
+    rows = docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row"))
+    return _mixed_rows(rows, weights, share, max_repeats, seed).drop("row")
+
+
+def _mixed_rows(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.0,
+                max_repeats: int = 3, seed: int = 7) -> DataFrame:
+    """The result of mix_sources with ``row``, a column of ``docs`` that tells its rows apart."""
     scratch = Scratch(docs.sparkSession, "mix")
-    sized = scratch.keep(docs.select("doc_id", F.col("source").cast("string").alias("source"),
-                                     F.size(words(F.col("text").cast("string"))).cast("bigint").alias("size"))
-                         .withColumn("row", F.monotonically_increasing_id()))
+    text = F.col("text").cast("string")
+    sized = scratch.keep(docs.select("row", "doc_id", F.col("source").cast("string").alias("source"),
+                                     F.size(words(text)).cast("bigint").alias("size"), F.xxhash64(text).alias("text_hash")))
     totals = sized.agg(F.count(F.lit(1)), F.sum("size")).first()
     slices, budget = 1 + totals[0] // _ROWS_PER_SLICE, (totals[1] or 0) * share
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = scratch.keep(source_targets(sizes, weights, share, max_repeats)).withColumnRenamed("source", "_source")
 
-    shuffled = (sized.withColumn("place", F.xxhash64("doc_id", F.lit(seed)))
+    shuffled = (sized.withColumn("place", F.xxhash64(F.coalesce("doc_id", "text_hash"), F.lit(seed)))
                 .withColumn("slice", F.floor((F.col("place") / 2.0 ** 64 + 0.5) * slices).cast("bigint")))
-    order = [F.col("place"), F.col("doc_id"), F.col("size")]
+    order = [F.col("place"), F.col("doc_id"), F.col("size"), F.col("text_hash")]
     queued = scratch.keep(_running(shuffled, ["source", "slice"], order, "size", "sent")
                           .join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source", "slice", "source"))
 
     copies = (queued.where("size > 0 AND target > 0")
               .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))))
               .withColumn("finish", (F.col("copy") * F.col("source_size") + F.col("sent")) / F.col("target"))
-              .select("row", "size", "finish", *order[:2], F.lit(0).alias("mix"),
+              .select("row", "size", "finish", "place", "doc_id", "text_hash", F.lit(0).alias("mix"),
                       F.floor(F.col("finish") * slices).cast("bigint").alias("slice")))
     taken = (_running(copies, ["mix", "slice"], [F.col("finish"), *order], "size", "mixed")
              .where(F.col("mixed") <= budget).groupBy("row").agg(F.sum("size").alias("taken")))
     return (queued.join(taken, "row", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
+            .select("row", "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
 def draw_mix(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that mix_sources takes, each as often as it takes them.
 
-    Rows that repeat a doc_id are drawn equally often; rows without one, and texts
-    without words, are not drawn."""
-    times = F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int")
-    drawn = mix_sources(docs, **options).groupBy("doc_id").agg(times.alias("_times")).where("_times > 0")
+    Texts without words are not drawn."""
+    # stored, so that a row has the same number when it is measured and when it is drawn
+    rows = Scratch(docs.sparkSession, "mixed-rows").keep(docs.withColumn("_row", F.monotonically_increasing_id()))
+    mixed = _mixed_rows(rows.select("doc_id", "source", "text", F.col("_row").alias("row")), **options)
+    drawn = mixed.where("taken > 0").select(F.col("row").alias("_row"), F.expr("int(taken div size)").alias("_times"))
     copies = F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy")
-    return docs.join(drawn, "doc_id").select(*docs.columns, copies).drop("_copy")
+    return rows.join(drawn, "_row").select(*docs.columns, copies).drop("_copy")

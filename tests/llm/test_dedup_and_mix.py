@@ -93,3 +93,8 @@ def test_mix_of_odd_tables(documents):
     assert mix_sources(documents().limit(0)).count() == 0
     got = mix_sources(documents((1, None, "a"), (2, "", None), (None, "x y", "a"), (3, "x", "a"), (3, "x", "a"))).collect()
     assert sorted(r.size for r in got) == [0, 0, 1, 1, 2] and sum(r.taken for r in got) <= 4
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_are_drawn(documents):
+    docs = documents((None, "a b c", "s"), (None, "d e f", "s"), (3, "g h i", "s"), (3, "j k l m", "s"), (4, "", "s"))
+    assert sorted(r.text for r in draw_mix(docs).collect()) == ["a b c", "d e f", "g h i", "j k l m"]
