@@ -12,8 +12,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from linkrank.llm import bpe, exactdedup, licenses, linededup, mixing, neardup, quality, urls, warc
+from linkrank.llm import bpe, exactdedup, fillmiddle, licenses, linededup, mixing, neardup, quality, resampling, urls, warc
 from linkrank.session import table_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -87,3 +88,20 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 def tokens_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to tokens and decoded, as digests."""
     return token_digests(_table(spark, tables_dir, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's importance weight towards the benchmark's texts, and its rank in the sample drawn by it."""
+    return resampling.rank_by_importance(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")).drop("text_hash")
+
+
+def infilling_digests(docs: DataFrame) -> DataFrame:
+    """The fill-in-middle form of every row of ``docs``, with digests of the output and of the text restored from it."""
+    return fillmiddle.fill_in_middle(docs).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fillmiddle.restored_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def infilling_of_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document in its fill-in-middle form, as digests."""
+    return infilling_digests(_table(spark, tables_dir, "documents"))
