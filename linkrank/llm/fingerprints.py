@@ -52,17 +52,17 @@ def sample_terms(terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
     samples = np.arange(SAMPLES)
     for at in range(0, len(terms), _BLOCK):
         own, weight = terms[at:at + _BLOCK], weights[at:at + _BLOCK]
-        row = ((own[:, None] * _MULTIPLIERS) >> np.uint64(64 - _ROW_BITS)).astype(np.int32)
-        value = _AT_ONE[row]
+        row = ((_MULTIPLIERS[:, None] * own) >> np.uint64(64 - _ROW_BITS)).view(np.int64)  # samples x terms
+        value = _AT_ONE.take(row)
         more = np.flatnonzero(weight != 1)  # a weight of 1 has step 0
-        r = _R[row[more]]
-        value[more] -= r * np.floor(np.log(weight[more, None]).astype(np.float32) / r + _B[row[more]])
-        drawn = value.argmin(0)
-        better = value[drawn, samples] < least
-        rows = row[drawn, samples]
+        again = row[:, more]
+        r = _R.take(again)
+        value[:, more] -= r * np.floor(np.log(weight[more]).astype(np.float32) / r + _B.take(again))
+        drawn = value.argmin(1)
+        lowest, rows = value[samples, drawn], row[samples, drawn]
         step = np.floor(np.log(weight[drawn]).astype(np.float32) / _R[rows] + _B[rows]).astype(np.int64).view(np.uint64)
-        least = np.where(better, value[drawn, samples], least)
-        marks = np.where(better, mix(own[drawn] + step * _ODD), marks)
+        marks = np.where(lowest < least, mix(own[drawn] + step * _ODD), marks)
+        least = np.minimum(lowest, least)
     return (marks >> np.uint64(48)).astype(np.uint16)
 
 
