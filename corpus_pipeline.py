@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkrank.llm import bpe, exactdedup, mixing, neardup, quality
 from linkrank.llm.queries import RANKS_FILE
@@ -18,32 +17,40 @@ from linkrank.session import new_run_dir, table_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that no quality rule rejects."""
+    """Documents that no quality rule rejects.
+
+    Null and empty texts are too short and go; repeated rows are judged alike."""
     return quality.keep_good_texts(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each text, that with the largest doc_id."""
+    """One document of each text, that with the largest doc_id.
+
+    Null counts as an empty text.  Rows that share both doc_id and text stay together,
+    and a row without a doc_id stays if no other row has its text."""
     return exactdedup.drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, that with the smallest doc_id."""
+    """One document of each group of near-duplicates, that with the smallest doc_id.
+
+    Texts without words have no copies.  If ids are missing or repeat, rows count as
+    documents of their own, and the first row of a group stays."""
     return neardup.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The documents that the weighted mix takes, each as often as it takes them."""
+    """The documents that the weighted mix takes, each as often as it takes them.
+
+    A missing source is a source like any other.  Texts without words are not taken."""
     return mixing.draw_mix(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document, checked by decoding them again."""
+    """Token ids of every row, checked by decoding them again; no ids for a null or empty text."""
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    decoded = bpe.decode_texts(bpe.encode_texts(docs.select("doc_id", "source", "text"), ranks, offsets=False), ranks)
-    same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    checked = F.when(same, F.col("ids")).otherwise(F.raise_error(F.lit("tokens don't decode to their text")))
-    return decoded.select("doc_id", "source", checked.alias("ids"))
+    encoded = bpe.encode_texts(docs.select("doc_id", "source", "text"), ranks, offsets=False, verify=True)
+    return encoded.select("doc_id", "source", "ids")
 
 
 STAGES = [

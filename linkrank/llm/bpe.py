@@ -124,12 +124,13 @@ class Encoder:
         return (begun[first] - 1 - before[first]).astype(np.int32), (begun[last] - before[last]).astype(np.int32)
 
 
-def encode_texts(docs: DataFrame, ranks: bytes, offsets: bool = True) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: bytes, offsets: bool = True, verify: bool = False) -> DataFrame:
     """The rows of ``docs`` with token ids, and each token's first character and
     the one after its last if ``offsets`` is set.
 
     Takes ``text``, where null counts as empty and an empty text has no tokens.
-    Tokens that share a split character share its place.  Columns of ``docs`` named
+    With ``verify`` every text's ids are decoded again, and a text that comes out
+    different is an error.  Tokens that share a split character share its place.  Columns of ``docs`` named
     like the new ones are replaced."""
     new = ["ids", "starts", "ends"] if offsets else ["ids"]
 
@@ -140,6 +141,8 @@ def encode_texts(docs: DataFrame, ranks: bytes, offsets: bool = True) -> DataFra
                 rows = batch.slice(at, _CHUNK)
                 texts = [text or "" for text in rows.column("text").to_pylist()]
                 ids, begin = encoder.encode(texts)
+                if verify and decode_ids(ids, ranks) != "".join(texts).encode("utf-8"):
+                    raise ValueError("tokens don't decode to their text")
                 lists = [ids, *(encoder.offsets(texts, ids) if offsets else ())]
                 arrays = [pa.ListArray.from_arrays(pa.array(begin, pa.int32()), pa.array(x, pa.int32())) for x in lists]
                 yield pa.RecordBatch.from_arrays([*rows.columns, *arrays], [*rows.schema.names, *new])

@@ -18,12 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.rows import NO_ID
 from linkrank.llm.words import lower_ascii
 from linkrank.operators.iterative import Scratch
 
 SHARD_ROWS = 50_000
 SALTS = 16
-_NO_ID = -2 ** 63
 
 
 class CuckooIndex:
@@ -132,12 +132,12 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     without a doc_id come before all others: they stay if no row of their text
     has one."""
     scratch = Scratch(docs.sparkSession, "exact-duplicates")
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"),
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
                         F.col("text").cast("string").alias("text"))
     digests = scratch.keep(texts.mapInPandas(_digests, "doc_id bigint, digest binary"))
     found = digests.join(live_texts(digests, digests.count()), "digest")
     return found.select(
-        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), F.nullif("keep_id", F.lit(_NO_ID)).alias("keep_id"),
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), F.nullif("keep_id", F.lit(NO_ID)).alias("keep_id"),
         "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
 

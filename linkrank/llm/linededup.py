@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.rows import NO_ID
 from linkrank.operators.iterative import Scratch
 
 MIN_BLOCK_WORDS = 20
@@ -147,8 +148,9 @@ def delete_repeated_passages(docs: DataFrame, min_block_words: int = MIN_BLOCK_W
     holds, however often.  A null text stays null; a row without doc_id stays as
     it is; of rows that share a doc_id, none is earlier than another."""
     scratch = Scratch(docs.sparkSession, "line-dedup")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    lined = scratch.keep(texts.where("doc_id IS NOT NULL").mapInPandas(
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
+                        F.col("text").cast("string").alias("text"))
+    lined = scratch.keep(texts.where(F.col("doc_id") != NO_ID).mapInPandas(
         _hashed_lines(min_block_words),
         "doc_id bigint, lines array<bigint>, words array<bigint>, runs array<bigint>"))
     runs = lined.select("doc_id", F.explode("runs").alias("run"))
@@ -160,5 +162,6 @@ def delete_repeated_passages(docs: DataFrame, min_block_words: int = MIN_BLOCK_W
     cuts = (pairs.join(lined.select("doc_id", "lines", "words"), "doc_id").join(sides, "first")
             .mapInPandas(_aligned(min_block_words), "doc_id bigint, cut array<bigint>")
             .where(F.size("cut") > 0).groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("cut"))).alias("cut")))
-    return texts.join(cuts, "doc_id", "left").mapInPandas(
+    rebuilt = texts.join(cuts, "doc_id", "left").mapInPandas(
         _rebuilt, "doc_id bigint, n_lines bigint, n_deleted_lines bigint, n_deleted_words bigint, text string")
+    return rebuilt.withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))

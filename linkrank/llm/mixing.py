@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.llm.rows import numbered_rows
 from linkrank.llm.words import words
 from linkrank.operators.iterative import Scratch
 
@@ -101,9 +102,7 @@ def draw_mix(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that mix_sources takes, each as often as it takes them.
 
     Texts without words are not drawn."""
-    # stored, so that a row has the same number when it is measured and when it is drawn
-    rows = Scratch(docs.sparkSession, "mixed-rows").keep(docs.withColumn("_row", F.monotonically_increasing_id()))
-    mixed = _mixed_rows(rows.select("doc_id", "source", "text", F.col("_row").alias("row")), **options)
-    drawn = mixed.where("taken > 0").select(F.col("row").alias("_row"), F.expr("int(taken div size)").alias("_times"))
-    copies = F.explode(F.sequence(F.lit(1), F.col("_times"))).alias("_copy")
-    return rows.join(drawn, "_row").select(*docs.columns, copies).drop("_copy")
+    rows = numbered_rows(docs)
+    mixed = _mixed_rows(rows.select("row", *[F.col("doc")[c].alias(c) for c in ("doc_id", "source", "text")]), **options)
+    drawn = mixed.where("taken > 0").select("row", F.expr("int(taken div size)").alias("times"))
+    return rows.join(drawn, "row").select(F.explode(F.array_repeat("doc", F.col("times"))).alias("doc")).select("doc.*")

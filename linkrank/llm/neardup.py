@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.rows import NO_ID, numbered_rows
 from linkrank.llm.setsketch import compare, sketch
 from linkrank.llm.shingles import shingle_set
 from linkrank.operators.algorithms import weakly_connected_components
@@ -170,10 +171,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75,
     with a chance of about 1 in 100,000."""
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("doc_id"),
+                        F.col("text").cast("string").alias("text"))
     sketched = scratch.keep(texts.mapInPandas(
         _sketched(width), "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"))
-    full = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
+    full = sketched.where((F.col("n_shingles") > 0) & (F.col("doc_id") != NO_ID))
     firsts = full.groupBy("digest").agg(F.min("doc_id").alias("node"))
     nodes = scratch.keep(full.select("doc_id", "digest").join(firsts, "digest").select("doc_id", "node"))
     bands = (full.join(nodes.where("doc_id = node").select("doc_id").distinct(), "doc_id", "left_semi")
@@ -195,13 +197,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75,
 
     components = (nodes.join(labels, "node", "left")
                   .groupBy("doc_id").agg(F.min(F.coalesce("label", "node")).alias("component_id")))
-    out = sketched.select("doc_id", "n_shingles").join(components, "doc_id", "left")
+    out = (sketched.select("doc_id", "n_shingles").join(components, "doc_id", "left")
+           .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
     component = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """The rows of ``docs`` without those that near_duplicates does not keep."""
-    copies = near_duplicates(docs, **options).where("NOT kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without those that near_duplicates does not keep.
+
+    One row of each group stays: that with the smallest doc_id or, in a table where
+    ids are missing or repeat, the first in table order."""
+    rows = numbered_rows(docs)
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text")), **options)
+    copies = found.where("NOT kept").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")

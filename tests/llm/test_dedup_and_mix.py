@@ -8,6 +8,7 @@ import pytest
 from linkrank.llm.exactdedup import CuckooIndex, drop_exact_duplicates, exact_duplicates
 from linkrank.llm.linededup import delete_repeated_passages
 from linkrank.llm.mixing import draw_mix, mix_sources
+from linkrank.llm.neardup import near_duplicates
 
 
 def test_cuckoo_index_follows_a_dict():
@@ -98,3 +99,10 @@ def test_mix_of_odd_tables(documents):
 def test_rows_without_an_id_or_with_a_repeated_one_are_drawn(documents):
     docs = documents((None, "a b c", "s"), (None, "d e f", "s"), (3, "g h i", "s"), (3, "j k l m", "s"), (4, "", "s"))
     assert sorted(r.text for r in draw_mix(docs).collect()) == ["a b c", "d e f", "g h i", "j k l m"]
+
+
+def test_large_ids_survive_beside_missing_ones(documents):
+    big = 2 ** 60
+    docs = documents((big + 1, "a b"), (big + 3, "c d"), (None, "e f"))
+    for found in (delete_repeated_passages(docs), near_duplicates(docs)):
+        assert {r.doc_id for r in found.collect()} == {big + 1, big + 3, None}
