@@ -8,8 +8,8 @@ neighbour average is an explode of vector entries, a join and a sum per
 (page, dimension), so hub pages are combined map-side.
 
 Link scores tell how likely a missing link is.  Candidates are the pages that
-link to a page without a link back, and all unlinked pages that share a
-neighbour with it.  A logistic regression (Spark ML) learns from a graph in
+link to a page without a link back, and the pages most related to it by who
+links to both, so their number grows with the links and pages only.  A logistic regression (Spark ML) learns from a graph in
 which a share of the links is hidden: which of its candidates are hidden links.
 Features come from that graph alone, so no link is among its own features.
 """
@@ -26,11 +26,12 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
 from linkrank.operators.iterative import Scratch
+from linkrank.operators.similarity import related_pages
 
 DIM = 32
 SPARSITY = 3
 ITERATION_WEIGHTS = (0.0, 1.0, 1.0, 1.0)
-HUB_PART = 1_000  # neighbours of a page that one join key pairs with as many others
+RELATED = 20  # pages that a page is compared with for missing links
 
 
 def _initial_entries(vertices: DataFrame, dim: int, seed: int) -> DataFrame:
@@ -81,31 +82,16 @@ def page_embeddings(edges: DataFrame, dim: int = DIM, seed: int = 11,
             .select("page_id", F.when(F.col("_m").isNotNull(), dense).otherwise(base_dense).alias("embedding")))
 
 
-def common_neighbours(edges: DataFrame) -> DataFrame:
-    """(u, v, common) for all ordered pairs of pages with a common neighbour in
-    the undirected graph.
-
-    The neighbours of a page are cut into parts of about HUB_PART, and every two
-    parts meet in a join key of their own, so no task makes all pairs of a hub."""
-    nbr = G.undirected_neighbours(edges)
-    parts = nbr.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / HUB_PART).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int")
-    dealt = (nbr.join(parts, "src").withColumn("own", own)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
-    left = dealt.select("src", F.col("own").alias("i"), F.col("other").alias("j"), F.col("dst").alias("u"))
-    right = dealt.select("src", F.col("other").alias("i"), F.col("own").alias("j"), F.col("dst").alias("v"))
-    return (left.join(right, ["src", "i", "j"]).where("u < v").groupBy("u", "v").agg(F.count(F.lit(1)).alias("common"))
-            .select("common", F.explode(F.array(F.array("u", "v"), F.array("v", "u"))).alias("pair"))
-            .select(F.col("pair")[0].alias("u"), F.col("pair")[1].alias("v"), "common"))
-
-
 def link_candidates(edges: DataFrame, emb: DataFrame) -> DataFrame:
-    """One row per missing link u->v between pages that are linked the other way
-    or share a neighbour, with its features."""
+    """One row per missing link u->v between pages that are linked the other way,
+    or of which one is among the other's most related pages, with its features."""
     e = edges.where(F.col("page_id") != F.col("link_id")).select(
         F.col("page_id").alias("u"), F.col("link_id").alias("v")).distinct()
     back = e.select(F.col("v").alias("u"), F.col("u").alias("v"), F.lit(1.0).alias("linked_back"), F.lit(0).alias("common"))
-    near = common_neighbours(edges).select("u", "v", F.lit(0.0).alias("linked_back"), "common")
+    near = (related_pages(edges, RELATED)
+            .select(F.explode(F.array(F.struct(F.col("page_id").alias("u"), F.col("related_id").alias("v")),
+                                      F.struct(F.col("related_id").alias("u"), F.col("page_id").alias("v")))).alias("pair"), "shared")
+            .select("pair.*", F.lit(0.0).alias("linked_back"), F.col("shared").alias("common")))
     pairs = (back.unionByName(near).groupBy("u", "v")
              .agg(F.max("linked_back").alias("linked_back"), F.max("common").alias("common"))
              .join(e, ["u", "v"], "left_anti"))
@@ -124,7 +110,7 @@ FEATURES = ["linked_back", "cosine", "log_u_out", "log_v_in", "log_common"]
 
 
 def link_prediction(edges: DataFrame, emb: DataFrame, holdout: float = 0.2, seed: int = 5):
-    """Score the missing links between pages that are linked one way or share a neighbour.
+    """Score the missing links between pages that are linked one way or closely related.
 
     Returns (scores, auc): scores is (page_id, link_id, score) for every such
     link page_id->link_id.  The model learns to find the share ``holdout`` of the

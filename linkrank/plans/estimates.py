@@ -36,12 +36,12 @@ def approx_pagerank_random_walks(spark: SparkSession, tables_dir: str) -> DataFr
 
 def page_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 32-dimensional vector per page from the link structure."""
-    return L.page_embeddings(edges(spark, tables_dir))
+    return L.page_embeddings(Scratch(spark, "embedding-edges").keep(edges(spark, tables_dir)))
 
 
 def link_prediction_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of missing links between pages that are linked one way or share
-    a neighbour, from a model trained on the link graph."""
+    """Scores of missing links between pages that are linked one way or closely
+    related, from a model trained on the link graph."""
     e = Scratch(spark, "link-scores").keep(edges(spark, tables_dir))
     scores, _ = L.link_prediction(e, L.page_embeddings(e))
     return scores

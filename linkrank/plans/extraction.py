@@ -12,7 +12,9 @@ from linkrank.operators import extract as X
 from linkrank.operators.rank import write_complete
 from linkrank.plans.common import dump, log, page_fields, page_info, page_lines
 from linkrank.session import new_run_dir
+from linkrank.sources.state_text import read_lines
 from linkrank.sources.tables import read_table
+from linkrank.sources.xml_export import read_xml_export
 
 
 def read_page_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,3 +120,14 @@ def redirect_pages(articles: DataFrame) -> DataFrame:
 def redirect_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redirect pages of the dump and the title each points to."""
     return redirect_pages(filter_articles(spark, tables_dir))
+
+
+def import_xml_export(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn a standard XML export into a dump folder with one page per line.
+
+    ``out_dir``/pages is the folder that the job ranking a text dump reads.  Returns
+    each line with the fields that the page reader finds in it."""
+    folder = f"{out_dir or new_run_dir(spark, 'xml-import')}/pages"
+    read_xml_export(spark, export_dir).write.text(folder)
+    lines = read_lines(spark, folder).withColumnRenamed("line", "html")
+    return lines.select("html", *X.page_fields(F.col("html")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import algorithms as A
 from linkrank.operators import graph as G
+from linkrank.operators import similarity as S
 from linkrank.plans.common import edges, linked
 from linkrank.sources.tables import read_table
 
@@ -60,3 +61,8 @@ def k_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Triangles and neighbour count of every page."""
     return A.triangle_counts(edges(spark, tables_dir))
+
+
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pages most similar to each page by who links to them."""
+    return S.related_pages(edges(spark, tables_dir))

@@ -3,24 +3,20 @@
 import random
 
 from linkrank.operators import learn
+from linkrank.operators.similarity import related_pages
 
 
-def test_every_missing_link_between_near_pages_is_scored(spark, monkeypatch):
+def test_missing_links_between_related_pages_are_scored(spark, monkeypatch):
     """Two groups of pages with links inside, and a hub that all pages link to."""
-    monkeypatch.setattr(learn, "HUB_PART", 7)
+    monkeypatch.setattr(learn, "RELATED", 25)
     rng = random.Random(3)
-    links = {(a, b) for a in range(1, 41) for b in range(1, 41) if a != b and a % 2 == b % 2 and rng.random() < 0.4}
+    links = {(a, b) for a in range(1, 41) for b in range(1, 41) if a != b and rng.random() < (0.4 if a % 2 == b % 2 else 0.03)}
     links |= {(a, 0) for a in range(1, 41)} | {(50, 51)}
-    near = {}
-    for a, b in links:
-        near.setdefault(a, set()).add(b)
-        near.setdefault(b, set()).add(a)
-    common = {(a, b): len(near[a] & near[b]) for a in near for b in near if a != b and near[a] & near[b]}
     edges = spark.createDataFrame(sorted(links), "page_id bigint, link_id bigint")
-    assert {(r.u, r.v): r.common for r in learn.common_neighbours(edges).collect()} == common
+    related = {(r.page_id, r.related_id) for r in related_pages(edges, 25).collect()}
     scores, auc = learn.link_prediction(edges, learn.page_embeddings(edges))
     got = {(r.page_id, r.link_id): r.score for r in scores.collect()}
-    assert set(got) == (set(common) | {(b, a) for a, b in links}) - links
+    assert set(got) == (related | {(b, a) for a, b in related | links}) - links
 
     def mean(same):
         found = [s for (a, b), s in got.items() if 0 < min(a, b) and max(a, b) < 50 and (a % 2 == b % 2) == same]
