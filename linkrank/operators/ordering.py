@@ -50,6 +50,30 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position",
     return out.drop("_part", "_local", "_offset", "_soffset")
 
 
+def running_in_groups(df: DataFrame, group: list[str], order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows of the same group up to and
+    including this one in ``order``.  ``group`` columns hold no nulls.
+
+    All groups share one range partitioning, so a group with a large share of the rows
+    spans several tasks.  Each partition has at most one group that began before it,
+    and what such groups bring along fits a table with one row per partition."""
+    spark = df.sparkSession
+    p = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = Scratch(spark, "groups").keep(
+        df.repartitionByRange(p, *group, *order).withColumn("_part", F.spark_partition_id()))
+    inside = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy("_part", *group).agg(F.sum(value).alias("_sum"))
+               .withColumn("_before", F.sum("_sum").over(earlier)).where("_before IS NOT NULL").drop("_sum"))
+    return (ranged.withColumn(name, F.sum(value).over(inside)).join(F.broadcast(carried), ["_part", *group], "left")
+            .withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_part", "_before"))
+
+
+def significant(value: Column, digits: int) -> Column:
+    """``value`` rounded to so many significant digits, null for null."""
+    return F.when(value.isNotNull(), F.format_string(f"%.{digits - 1}e", value).cast("double"))
+
+
 def rank_order() -> list[Column]:
     """pagerank descending with NULLs last, ties by page_id ascending."""
     return [F.col("pagerank").desc_nulls_last(), F.col("page_id").asc()]

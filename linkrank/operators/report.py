@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkrank.operators.ordering import rank_order, with_positions
+from linkrank.operators.iterative import Scratch
+from linkrank.operators.ordering import rank_order, running_in_groups, significant, with_positions
 
 TOP_K = 300
+TIE_DIGITS = 9  # ranks that agree in so many significant digits are the same
 
 
 def sorted_ranks(state: DataFrame) -> DataFrame:
@@ -28,8 +30,7 @@ def top_ranks(state: DataFrame, k: int = TOP_K, digits: int | None = None) -> Da
     the order in which they were summed doesn't matter."""
     order = rank_order()
     if digits:
-        rounded = F.format_string(f"%.{digits - 1}e", "pagerank").cast("double")
-        order = [F.when(F.col("pagerank").isNotNull(), rounded).desc_nulls_last(), order[1]]
+        order = [significant(F.col("pagerank"), digits).desc_nulls_last(), order[1]]
     top = state.select("page_id", "pagerank").orderBy(*order).limit(k)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
@@ -78,3 +79,30 @@ def cumulative_rank_share(state: DataFrame) -> DataFrame:
     pos = with_positions(ranked, rank_order(), running_sum="pagerank")
     return pos.select("page_id", "pagerank", "position",
                       (F.col("running_pagerank") / total).alias("share"))
+
+
+def _place(rows: DataFrame, value: str, name: str) -> DataFrame:
+    """Add ``name``: 1 + the number of rows of the same step with a larger ``value``.
+
+    Rows with equal values are counted before they are put in order."""
+    values = running_in_groups(rows.groupBy("step", value).agg(F.count(F.lit(1)).alias("_n")), ["step"], [F.col(value).desc()],
+                               "_n", "_upto")
+    return rows.join(values.select("step", value, (F.col("_upto") - F.col("_n") + 1).alias(name)), ["step", value])
+
+
+def rank_drift(states: DataFrame) -> DataFrame:
+    """Pages whose position changed from one step to the next.
+
+    Takes (step, page_id, pagerank) of successive steps; of a page's rows in a step
+    the highest rank counts, and pages without one have no position.  Returns step,
+    page_id, previous_position, position, change (positive if the page rose) and
+    change_rank, the page's place in the step by the size of its change."""
+    scratch = Scratch(states.sparkSession, "rank-drift")
+    ranked = (states.where("pagerank IS NOT NULL").groupBy("step", "page_id").agg(F.max("pagerank").alias("pagerank"))
+              .withColumn("pagerank", significant(F.col("pagerank"), TIE_DIGITS)))
+    placed = scratch.keep(_place(scratch.keep(ranked), "pagerank", "position").select("step", "page_id", "position"))
+    before = placed.select((F.col("step") + 1).alias("step"), "page_id", F.col("position").alias("previous_position"))
+    moved = (placed.join(before, ["step", "page_id"]).withColumn("change", F.col("previous_position") - F.col("position"))
+             .where("change != 0").withColumn("size", F.abs("change")))
+    return _place(scratch.keep(moved), "size", "change_rank").select(
+        F.col("step").cast("int"), "page_id", "previous_position", "position", "change", "change_rank")

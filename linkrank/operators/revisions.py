@@ -82,6 +82,19 @@ def editor_daily_activity(revs: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("minor"), 1)).alias("minor_edits")))
 
 
+def edit_activity_rollup(revs: DataFrame) -> DataFrame:
+    """Edits, distinct pages and distinct named editors by namespace, UTC day and kind
+    of editor (anonymous or registered), with all subtotals and the grand total;
+    columns that a subtotal spans are null.
+
+    Edits are first counted per page and editor, so that subtotals read fewer rows."""
+    kind = F.when(F.col("editor").isNull(), "anonymous").otherwise("registered")
+    counted = (revs.groupBy("ns", utc_day(F.col("rev_ts")).alias("day"), kind.alias("editor_kind"), "page_id", "editor")
+               .agg(F.count(F.lit(1)).alias("edits")))
+    return (counted.cube("ns", "day", "editor_kind")
+            .agg(F.sum("edits").alias("edits"), F.countDistinct("page_id").alias("pages"), F.countDistinct("editor").alias("editors")))
+
+
 def edits_per_page_hourly(revs: DataFrame) -> DataFrame:
     """Edits, distinct named editors and anonymous edits per page and UTC hour."""
     return (revs.groupBy("page_id", utc_hour_start(F.col("rev_ts")).alias("window_start"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkrank.operators import history as H
 from linkrank.operators import revisions as V
 from linkrank.operators.rank import write_complete
 from linkrank.plans.common import edges, page_fields
@@ -57,6 +58,21 @@ def edit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.edit_sessions(revisions(spark, tables_dir))
 
 
+def edit_activity_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edits by namespace, day and kind of editor, with all subtotals."""
+    return V.edit_activity_rollup(revisions(spark, tables_dir))
+
+
+def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when to when each page of the feed held each link."""
+    return H.link_history(revisions(spark, tables_dir, V.REVISION_COLUMNS))
+
+
+def identity_reverts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Edits that restore an earlier text of their page, over the feed read as a stream."""
+    return H.identity_reverts(dedupe_revision_deliveries(spark, tables_dir, run_dir))
+
+
 def top_edited_pages_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most edited pages of each day."""
     return V.top_edited_pages_per_day(revisions(spark, tables_dir))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
+from linkrank.operators.labels import link_label_targets as label_targets
 from linkrank.operators.rank import path_exists, write_complete
 from linkrank.plans.common import edges, linked, page_info
-from linkrank.plans.extraction import filter_articles, redirect_pages
+from linkrank.plans.extraction import extract_raw_links, filter_articles, redirect_pages
 from linkrank.session import new_run_dir
 from linkrank.sources.state_text import STATE_SCHEMA
 
@@ -252,3 +253,8 @@ def links_through_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "target")
     gained = resolved.groupBy("page_id", "link_id").agg(F.min("via").alias("via"))
     return gained.join(e, ["page_id", "link_id"], "left_anti")
+
+
+def link_label_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pages that each visible link label stands for, and how often."""
+    return label_targets(extract_raw_links(spark, tables_dir), title_dictionary(spark, tables_dir))

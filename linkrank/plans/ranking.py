@@ -12,8 +12,9 @@ from linkrank.operators import extract as X
 from linkrank.operators import graph as G
 from linkrank.operators import rank as R
 from linkrank.operators import report as T
+from linkrank.operators import search as I
 from linkrank.operators.rank import PageRankLoop, SnapshotStore, path_exists, write_complete
-from linkrank.plans.common import linked, log, page_lines
+from linkrank.plans.common import linked, log, page_fields, page_lines
 from linkrank.plans.linkgraph import write_graph
 from linkrank.session import new_run_dir
 from linkrank.sources import state_text as S
@@ -21,7 +22,6 @@ from linkrank.sources.tables import read_table
 
 CONVERGENCE_L1 = 1e-10
 MAX_STEPS = 200
-TIE_DIGITS = 9  # ranks that agree in so many significant digits are the same
 
 
 def _state_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ def rank_wiki_end_to_end(spark: SparkSession, tables_dir: str, run_dir: str | No
 def rank_normalized_links(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """The top 300 titles when piped and section links count as links to their page."""
     pages = X.linked_pages(page_lines(spark, tables_dir), normalize=True)
-    return rank_linked_pages(pages, run_dir or new_run_dir(spark, "rank_normalized"), TIE_DIGITS)
+    return rank_linked_pages(pages, run_dir or new_run_dir(spark, "rank_normalized"), T.TIE_DIGITS)
 
 
 def rank_text_dump(spark: SparkSession, dump_dir: str, run_dir: str | None = None,
@@ -258,7 +258,7 @@ def rank_text_dump(spark: SparkSession, dump_dir: str, run_dir: str | None = Non
     """The top 300 titles of a dump stored as a folder of text files, one page per line."""
     lines = S.read_lines(spark, dump_dir).withColumnRenamed("line", "html")
     return rank_linked_pages(X.linked_pages(X.read_page_lines(lines), normalize),
-                             run_dir or new_run_dir(spark, "rank_text"), TIE_DIGITS)
+                             run_dir or new_run_dir(spark, "rank_text"), T.TIE_DIGITS)
 
 
 def wiki_ranks(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -298,3 +298,21 @@ def cumulative_rank_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.cumulative_rank_share(stored_state(spark, tables_dir))
 
 
+def rank_snapshot_drift(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Pages that changed their position at each of twenty steps from the stored state."""
+    run_dir = run_dir or new_run_dir(spark, "rank_drift")
+    start = stored_state(spark, tables_dir)
+    run_steps(start, run_dir)
+    store = SnapshotStore(spark, f"{run_dir}/snapshots")
+    states = start.select(F.lit(0).alias("step"), "page_id", "pagerank")
+    for step in store.steps():
+        states = states.unionByName(store.load(step).select(F.lit(step).alias("step"), "page_id", "pagerank"))
+    return T.rank_drift(states)
+
+
+def ranked_search_index(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The words of all articles, each with its pages in order of their rank, stored by word."""
+    run_dir = run_dir or new_run_dir(spark, "search_index")
+    ranks = wiki_ranks(spark, tables_dir, f"{run_dir}/ranking").select("page_id", "pagerank")
+    I.write_index(I.ranked_index(X.filter_articles(page_fields(spark, tables_dir)), ranks), f"{run_dir}/index")
+    return I.read_index(spark, f"{run_dir}/index")

@@ -124,3 +124,21 @@ def test_upsert_table_compaction(spark):
     assert sorted(n for n in names if n.startswith("snapshot_")) == ["snapshot_000000000001",
                                                                    "snapshot_000000000003"]
     assert {r.k: r.v for r in table.read().collect()} == want
+
+
+def test_reverts_survive_restart(spark, source, tmp_path):
+    """The tables' edits never restore a text, so the texts here are made up: three a page."""
+    table = pq.read_table(os.path.join(source, "page_revisions.parquet"))
+    texts = [None if text is None else f"text {rev_id * 7 % 11 % 3}" for rev_id, text in
+             zip(table["rev_id"].to_pylist(), table["text"].to_pylist(), strict=True)]
+    pq.write_table(table.set_column(table.schema.get_field_index("text"), "text", [texts]), tmp_path / "page_revisions.parquet")
+    want, pages = [], {}
+    for r in sorted(V.distinct_revisions(read_table(spark, str(tmp_path), "page_revisions")).where("text IS NOT NULL").collect(),
+                    key=lambda r: (r.rev_ts, r.rev_id)):
+        before = pages.setdefault(r.page_id, [])
+        places = [i for i, (_, text) in enumerate(before) if text == r.text]
+        if places and places[-1] < len(before) - 1:
+            want.append((r.page_id, r.rev_id, before[places[-1]][0], len(before) - 1 - places[-1]))
+        before.append((r.rev_id, r.text))
+    first, got = _twice(spark, feed.identity_reverts, str(tmp_path), "page_revisions")
+    assert 0 < first and _rows(got) == sorted(want, key=repr)
