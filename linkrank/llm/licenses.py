@@ -48,7 +48,27 @@ _ISC_AS_IS = ("THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL W
               "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
               "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
 
-# Wording of common licence notices and short licences: (SPDX identifier, text)
+_GNU = "it under the terms of the GNU {kind} as published by the Free Software Foundation, either version {version} of the License, " \
+       "or (at your option) any later version."
+# GNU licences: (SPDX identifier, kind, version, date of the full text)
+_GNU_LICENSES = (
+    ("GPL-2.0", "General Public License", "2", "June 1991"),
+    ("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
+)
+# Creative Commons licences: (elements in the short name, in the full name)
+_CC_LICENSES = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
+# Wording of common licence notices, short licences and the titles of long ones: (SPDX identifier, text)
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -59,25 +79,30 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the "
-                "License, or (at your option) any later version."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, "
+                   "REPRODUCTION, AND DISTRIBUTION"),
+    *((name, f"This work is licensed under the GNU {kind}, version {version}.") for name, kind, version, _ in _GNU_LICENSES),
+    *((name, f"This program is free software: you can redistribute it and/or modify {_GNU.format(kind=kind, version=version)}")
+      for name, kind, version, _ in _GNU_LICENSES),
+    *((name, f"GNU {kind} Version {version}, {date}") for name, kind, version, date in _GNU_LICENSES),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", f"{_BSD} {_BSD_COPIES} {_BSD_NAMES} {_BSD_AS_IS}"),
-    ("BSD-2-Clause", _BSD),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
     ("BSD-2-Clause", f"{_BSD} {_BSD_COPIES} {_BSD_AS_IS}"),
     ("ISC", _ISC),
     ("ISC", f"{_ISC} {_ISC_AS_IS}"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *((f"CC-{short}-4.0", f"Licensed under CC {short} 4.0.") for short, _ in _CC_LICENSES),
+    *((f"CC-{short}-4.0", f"This work is licensed under a Creative Commons {full} 4.0 International License.")
+      for short, full in _CC_LICENSES),
     ("CC0-1.0", "Released under CC0 1.0."),
 )
 THRESHOLD = 0.85
 
+# What tells licences of nearly the same wording apart, in lower-case words: conditions, kinds, versions and denials
+_DECISIVE = (r"\b(?:non ?commercial|share ?alike|no ?deriv|nc|sa|nd|lesser|library|affero|endorse|not|never)"
+             r"|(?<=\bversion )\d+(?:\.\d+)?|(?<=[a-z0-9] )\d+\.\d+\b|\b\d(?= clause\b)")
+_CHANGED = r"^(?:not|never|t|lesser|library|affero) "  # words before a notice that make it another
+
 
 _TERM = r"[\p{L}\p{N}]+(?:\.\p{N}+)*"  # a run of letters and digits, with dots between digits
 
@@ -98,14 +123,23 @@ def _bigrams(terms: Column) -> Column:
     return F.array_distinct(_neighbours(terms))
 
 
+def _decisive(pairs: Column) -> Column:
+    """The decisive words among pairs of words; a version's final .0 doesn't count."""
+    found = F.regexp_extract_all(F.array_join(pairs, "\n"), F.lit(_DECISIVE), F.lit(0))
+    return F.array_sort(F.array_distinct(F.transform(found, lambda x: F.regexp_replace(x, r" |\.0$", ""))))
+
+
 def _best_match(pairs: Column, templates: Column, threshold: float) -> Column:
-    """struct(dice, license) of the most similar template that can reach the threshold."""
+    """struct(dice, license) of the most similar template that reaches the threshold
+    and has the same decisive words; null if none does."""
     span = threshold / (2 - threshold)
     fitting = F.filter(templates, lambda t: (F.size(pairs) >= span * F.size(t["pairs"]))
                        & (F.size(t["pairs"]) >= span * F.size(pairs)))
-    return F.array_max(F.transform(fitting, lambda t: F.struct(
+    compared = F.transform(fitting, lambda t: F.struct(
         (2.0 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))).alias("dice"),
-        t["license"].alias("license"))))
+        t["license"].alias("license"), t["decisive"].alias("decisive")))
+    alike = F.filter(compared, lambda m: F.when(m["dice"] >= threshold, m["decisive"] == _decisive(pairs)).otherwise(False))
+    return F.array_max(F.transform(alike, lambda m: F.struct(m["dice"].alias("dice"), m["license"].alias("license"))))
 
 
 def _window_matches(text: Column, templates: Column, threshold: float) -> Column:
@@ -118,9 +152,16 @@ def _window_matches(text: Column, templates: Column, threshold: float) -> Column
     def of_template(pairs: Column, pieces: Column, t: Column) -> Column:
         least = F.ceil(span * F.size(t["pairs"])).cast("int")
         hits = F.filter(last_index(pairs), lambda i: F.array_contains(t["pairs"], F.get(pairs, i)))
-        starts = let(hits, lambda at: F.filter(at, lambda i, k: F.get(at, k + least - 1) - i < t["length"]))
+
+        def is_changed(i: Column) -> Column:
+            # from the word before the place where the template would begin
+            first = F.greatest(i - F.array_position(t["pairs"], F.get(pairs, i)).cast("int"), F.lit(0))
+            return F.exists(F.slice(pairs, first + 1, i - first), lambda pair: pair.rlike(_CHANGED))
+
+        starts = let(hits, lambda at: F.filter(at, lambda i, k: F.when(
+            F.get(at, k + least - 1) - i < t["length"], ~is_changed(i)).otherwise(False)))
         return F.transform(starts, lambda i: F.struct(
-            _best_match(F.array_distinct(F.slice(pairs, i + 1, t["length"])), templates, threshold).alias("best"),
+            _best_match(F.array_distinct(F.slice(pairs, i + 1, t["length"])), F.array(t), threshold).alias("best"),
             F.regexp_replace(F.array_join(F.slice(pieces, i + 1, t["length"] + 1), ""), r"[^\p{L}\p{N}]+$", "")
             .alias("part")))
 
@@ -135,13 +176,16 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     """doc_id, license, dice, matched_text and licenses for every row of ``docs``.
 
     Takes ``doc_id`` and ``text``.  The first three tell the best match of at least
-    ``threshold``, ``licenses`` all that were found, in order of name.  A text
-    without a notice, an empty one and null have null and an empty list."""
+    ``threshold``, ``licenses`` all that were found, in order of name.  A text that
+    differs from a template in a decisive word, such as "not", "NonCommercial" or a
+    version, doesn't match it.  A text without a notice, an empty one and null have
+    null and an empty list."""
     spark = docs.sparkSession
     wording = F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in templates])
     terms = _terms(F.col("t.text"))
     known = (spark.range(1).select(F.explode(wording).alias("t"))
-             .select(F.struct("t.license", _bigrams(terms).alias("pairs"), (F.size(terms) - 1).alias("length")).alias("t"))
+             .select(F.struct("t.license", _bigrams(terms).alias("pairs"), (F.size(terms) - 1).alias("length"),
+                              _decisive(_bigrams(terms)).alias("decisive")).alias("t"))
              .agg(F.collect_list("t").alias("templates"))
              .withColumn("wording", F.array_distinct(F.flatten("templates.pairs"))))
 

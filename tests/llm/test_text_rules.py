@@ -65,6 +65,53 @@ def test_licence_notices_inside_other_words(documents):
     assert got[1].matched_text == "Licensed under the MIT License" and got[1].dice == 1.0
 
 
+def test_one_word_can_make_another_licence(documents):
+    """Made-up notices that differ in a word or two."""
+    cc, gnu = "This work is licensed under a Creative Commons Attribution{} 4.0 International License.", "licensed under the GNU {}, version {}."
+    texts = {
+        cc.format(""): ["CC-BY-4.0"], cc.format("-NonCommercial"): ["CC-BY-NC-4.0"], cc.format("-ShareAlike"): ["CC-BY-SA-4.0"],
+        cc.format("-NoDerivatives"): ["CC-BY-ND-4.0"], cc.format("-NonCommercial-ShareAlike"): ["CC-BY-NC-SA-4.0"],
+        cc.format("").replace("4.0", "3.0"): [], "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"],
+        "This work is " + gnu.format("Lesser General Public License", 3): ["LGPL-3.0"],
+        "This work is " + gnu.format("Affero General Public License", "3.0"): ["AGPL-3.0"],
+        "This work is not " + gnu.format("General Public License", 3): [], "It is not released under the MIT License.": [],
+        "This work is " + gnu.format("General Public License", 4): []}
+    texts |= {text: [name] for name, text in TEMPLATES}
+    got = {r.doc_id: r.licenses for r in scan_licenses(documents(*enumerate(texts))).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_notices_equal_a_plain_search(documents):
+    """Made-up prose with notices, some with a word changed, against a comparison of every window."""
+    rng = random.Random(6)
+    known = [(name, text) for name, text in TEMPLATES if len(text) < 90 and "not" not in text][:12]
+
+    def pairs(text):
+        words = re.findall(r"[^\W_]+(?:\.\d+)*", text.lower())
+        return list(zip(words, words[1:], strict=False))
+    rows, want = [], {}
+    for i in range(150):
+        words = rng.choices("some other words of prose that say little".split(), k=30)
+        name, notice = rng.choice(known)
+        notice = notice.split()
+        if i % 3 == 0:
+            notice[rng.randrange(len(notice))] = "zebra"
+        at = rng.randrange(30)
+        text = " ".join([*words[:at], *notice, *words[at:]])
+        rows.append((i, text))
+        own = pairs(text)
+        want[i] = set()
+        for other, template in known:
+            t = set(pairs(template))
+            windows = (set(own[k:k + len(t)]) for k in range(len(own)))
+            if max(2 * len(w & t) / (len(w) + len(t)) for w in windows) >= 0.85 and other == name:
+                want[i].add(other)
+    got = {r.doc_id: set(r.licenses) for r in scan_licenses(documents(*rows), templates=tuple(known)).collect()}
+    close = [i for i in got if got[i] != want[i]]
+    # a changed word may be the decisive one, and then only the plain search finds the notice
+    assert all(i % 3 == 0 and not got[i] for i in close) and len(close) < 15
+
+
 def test_long_lines_of_few_bigrams_are_compared(documents):
     """A made-up notice with one of its words repeated many times."""
     docs = documents((1, f"one two three four{' four' * 500} five six seven eight"))
