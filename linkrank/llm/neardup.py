@@ -14,6 +14,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -30,6 +31,9 @@ from linkrank.operators.iterative import Scratch
 
 _IMPLAUSIBLE = 25.0  # drop in log-likelihood beyond which a pair is not looked at
 _SHARED_MEMBERS = 64
+ROW_SHINGLES = 1024  # shingles of a text that a task counts as one row
+
+log = logging.getLogger("linkrank")
 
 
 def _sketched(width: int):
@@ -123,30 +127,29 @@ def _merge_labels(rows: DataFrame) -> DataFrame:
     return found.select(F.col("page_id").alias("node"), F.col("component").alias("label"))
 
 
-def _large_groups(members: DataFrame, threshold: float, block_rows: int, scratch: Scratch) -> DataFrame:
-    """(node, label) of the groups that span several blocks."""
+def _large_groups(members: DataFrame, threshold: float, scratch: Scratch) -> DataFrame:
+    """(node, label) of the groups that span several blocks, each of about ``fit`` rows."""
     def compared(rows: DataFrame, *task: str) -> DataFrame:
         return (rows.select("grp", "node", "label", "shingles", *task).groupBy("grp", *task)
                 .applyInPandas(_joined(threshold), "node bigint, label bigint"))
 
-    def block(rows: Column, size: int) -> tuple[Column, Column]:
+    def block(rows: Column, size: Column) -> tuple[Column, Column]:
         """Number of blocks for so many rows, and the block of a row."""
         blocks = F.ceil(rows / size).cast("int")
         return blocks, F.pmod(F.xxhash64("node"), blocks).cast("int")
 
-    blocks, own = block(F.col("size"), block_rows)
+    blocks, own = block(F.col("size"), F.col("fit"))
     shared = F.pmod(F.xxhash64("node", F.lit(1)), F.col("size")) < _SHARED_MEMBERS
     dealt = members.withColumn("label", F.col("node")).withColumn(
         "block", F.explode(F.when(shared, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
     labels = scratch.keep(_merge_labels(scratch.keep(compared(dealt, "block"))))
 
-    counted = members.select("grp", "node", "size").join(labels, "node").groupBy("grp", "size", "label").count()
-    main = (counted.groupBy("grp", "size").agg(F.max(F.struct("count", "label")).alias("top"))
-            .select("grp", F.col("top.label").alias("main"), F.col("top.count").alias("joined"),
+    counted = members.select("grp", "node", "size", "fit").join(labels, "node").groupBy("grp", "size", "fit", "label").count()
+    main = (counted.groupBy("grp", "size", "fit").agg(F.max(F.struct("count", "label")).alias("top"))
+            .select("grp", F.floor(F.col("fit") / 2).alias("half"), F.col("top.label").alias("main"), F.col("top.count").alias("joined"),
                     (F.col("size") - F.col("top.count")).alias("left")).where("left > 0"))
     # blocks of members left over come first, then those of the joined part, whose rows needn't meet each other
-    half = max(1, block_rows // 2)
-    (left_blocks, left_own), (joined_blocks, joined_own) = block(F.col("left"), half), block(F.col("joined"), half)
+    (left_blocks, left_own), (joined_blocks, joined_own) = (block(F.col(rows), F.col("half")) for rows in ("left", "joined"))
     is_left = F.col("label") != F.col("main")
     own = F.when(is_left, left_own).otherwise(left_blocks + joined_own)
     others = F.sequence(F.lit(0), left_blocks - 1 + F.when(is_left, joined_blocks).otherwise(0))
@@ -167,7 +170,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75,
     reachable over links, itself included) and kept (doc_id = component_id).
     A null, empty or blank text has no shingles and links with nothing; a row
     without doc_id has no component and is kept; rows that repeat a doc_id count
-    as one document.  A pair at exactly the threshold is missed by all 32 bands
+    as one document.  A task compares about ``block_rows`` texts at once, fewer if
+    they are long.  A pair at exactly the threshold is missed by all 32 bands
     with a chance of about 1 in 100,000."""
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
@@ -182,17 +186,23 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75,
              .select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "value")))
     groups = _candidate_groups(bands, scratch)
 
-    sizes = groups.groupBy("grp").agg(F.count(F.lit(1)).alias("size"))
+    # long texts count as several rows, so a task's memory doesn't grow with the length of texts
+    weight = F.ceil(F.col("n_shingles") / ROW_SHINGLES)
+    weights = (groups.join(full.select(F.col("doc_id").alias("node"), "n_shingles").dropDuplicates(["node"]), "node")
+               .groupBy("grp").agg(F.count(F.lit(1)).alias("size"), F.sum(weight).alias("weight")))
+    sizes = scratch.keep(weights.withColumn("fit", F.greatest(F.lit(2), F.floor(block_rows * F.col("size") / F.col("weight")))))
+    total = sizes.agg(F.sum("weight").alias("weight"), F.max("size").alias("largest")).first()
+    log.info("near duplicates: the largest group of candidates has %s texts", total.largest or 0)
     members = scratch.keep(texts.join(groups.withColumnRenamed("node", "doc_id"), "doc_id")
                            .withColumnRenamed("doc_id", "node")
                            .mapInPandas(_with_sets(width), "node bigint, grp bigint, shingles binary")
-                           .join(sizes, "grp"))
-    units = max(1, math.ceil(groups.count() / block_rows))
-    small = (members.where(F.col("size") <= block_rows).withColumn("label", F.col("node"))
+                           .join(sizes.drop("weight"), "grp"))
+    units = max(1, math.ceil((total.weight or 0) / block_rows))
+    small = (members.where("size <= fit").withColumn("label", F.col("node"))
              .withColumn("unit", F.pmod(F.xxhash64("grp"), F.lit(units)))
              .groupBy("unit").applyInPandas(_joined(threshold), "node bigint, label bigint"))
-    large = members.where(F.col("size") > block_rows)
-    labels = small if large.isEmpty() else small.unionByName(_large_groups(large, threshold, block_rows, scratch))
+    large = members.where("size > fit")
+    labels = small if large.isEmpty() else small.unionByName(_large_groups(large, threshold, scratch))
     labels = labels.groupBy("node").agg(F.min("label").alias("label"))
 
     components = (nodes.join(labels, "node", "left")

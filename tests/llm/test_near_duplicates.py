@@ -82,12 +82,35 @@ def test_tasks_stay_small_in_a_large_group_with_few_links(spark, monkeypatch):
         return run
 
     monkeypatch.setattr(neardup, "_joined", bounded)
-    rows = [(i, 0, shingle_set(t, 5).tobytes(), len(texts)) for i, t in enumerate(texts)]
-    members = spark.createDataFrame(rows, "node bigint, grp bigint, shingles binary, size bigint")
-    got = neardup._large_groups(members, 0.75, 80, Scratch(spark, "large-group"))
+    rows = [(i, 0, shingle_set(t, 5).tobytes(), len(texts), 80) for i, t in enumerate(texts)]
+    members = spark.createDataFrame(rows, "node bigint, grp bigint, shingles binary, size bigint, fit bigint")
+    got = neardup._large_groups(members, 0.75, Scratch(spark, "large-group"))
     assert {r.node: r.label for r in got.collect()} == all_pairs_components(dict(enumerate(texts)))
 
 
+def test_long_texts_share_a_task_with_fewer_others(spark, monkeypatch):
+    """Made-up texts of 8,000 words: 30 pairs of near copies, and a group of 20."""
+    rng = random.Random(13)
+    texts = [" ".join(f"u{rng.randrange(10 ** 6)}" for _ in range(8000)) for _ in range(31)]
+    texts = [f"{t} {end}" for t in texts[:30] for end in ("one", "two")] + [f"{texts[30]} {i}" for i in range(20)]
+    compare_rows = neardup._joined
+
+    def bounded(threshold):
+        inner = compare_rows(threshold)
+
+        def run(unit):
+            if sum(map(len, unit["shingles"])) > 25 * 8 * 8000:
+                raise ValueError(f"{len(unit)} long texts in one task")
+            return inner(unit)
+        return run
+
+    monkeypatch.setattr(neardup, "_joined", bounded)
+    monkeypatch.setattr(neardup, "_SHARED_MEMBERS", 2)
+    rows = [(i, t, None, None) for i, t in enumerate(texts)]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA), block_rows=64).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: min(i - i % 2, 60) for i in range(80)}
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c", None, None), (1, "a b c", None, None), (None, "a b c", None, None), (2, "A\tb  c ", None, None)]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
