@@ -271,11 +271,11 @@ def top_pages_with_backlinks(spark: SparkSession, tables_dir: str, k: int = T.TO
     """The wiki's top 300 pages with titles and in- and out-link counts.
 
     Degrees are counted by aggregation, never by building backlink lists."""
-    final = wiki_ranks(spark, tables_dir)
-    lp = linked(spark, tables_dir)
-    top = T.top_ranks(final, k)
-    titles = G.title_dictionary(lp).select("page_id", "title")
-    e = G.edges_from_linked(lp)
+    run_dir = new_run_dir(spark, "top_pages")
+    top = T.top_ranks(wiki_ranks(spark, tables_dir, run_dir), k)
+    titles = spark.read.schema("page_id bigint, title string").parquet(f"{run_dir}/id_title")
+    write_complete(G.edges_from_linked(linked(spark, tables_dir)), f"{run_dir}/edges")
+    e = spark.read.schema("page_id bigint, link_id bigint").parquet(f"{run_dir}/edges")
     top_ids = F.broadcast(top.select("page_id"))
     in_deg = (e.join(top_ids.withColumnRenamed("page_id", "link_id"), "link_id", "left_semi")
               .groupBy(F.col("link_id").alias("page_id")).agg(F.count(F.lit(1)).alias("in_links")))
