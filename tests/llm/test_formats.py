@@ -70,6 +70,13 @@ def test_templates_see_the_whole_conversation(spark):
     assert [r.formatted[r.text_start:r.text_end] for r in got][1:] == [text for *_, text in rows][1:]
 
 
+def test_a_limited_context_changes_nothing_for_independent_turns(spark):
+    """Made-up chat turns, more than the context holds."""
+    turns = spark.createDataFrame([(1, t, "user", f"turn {t}") for t in range(50)],
+                                  "conv_id bigint, turn bigint, role string, text string")
+    assert chat.format_turns(turns, context=8).collect() == chat.format_turns(turns).collect()
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
