@@ -14,8 +14,7 @@ from linkrank.plans.common import edges, linked, seeded_state
 
 def approx_distinct_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct link texts, and those that resolve."""
-    lp = linked(spark, tables_dir)
-    return P.approx_distinct_link_targets(G.explode_outlinks(lp), G.title_dictionary(lp))
+    return P.approx_distinct_link_targets(linked(spark, tables_dir))
 
 
 def approx_indegree_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,8 +28,8 @@ def heavy_hitter_link_targets(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_pagerank_random_walks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monte Carlo estimate of the project's ranks from random walks over
-    the seeded wiki graph."""
+    """Estimate of the ranks after twenty steps, from random walks over the
+    seeded wiki graph."""
     return P.random_walk_ranks(seeded_state(spark, tables_dir))
 
 
