@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
-from linkrank.operators.iterative import Scratch, narrow
+from linkrank.operators.iterative import PART_ROWS, Scratch, SpreadTable, narrow
 
 DAMPING = 0.85
 CHUNK = 5
@@ -170,7 +170,7 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, d: float = DAMPING
 # ---------------------------------------------------------------------- HITS
 
 
-def hits(edges: DataFrame, tol: float = 1e-12, max_rounds: int = 2000) -> DataFrame:
+def hits(edges: DataFrame, tol: float = 1e-12, max_rounds: int = 2000, part_rows: int = PART_ROWS) -> DataFrame:
     """Hub and authority scores, each scaled to Euclidean length 1.
 
     Several rounds are planned without scaling (only directions matter) and
@@ -179,7 +179,7 @@ def hits(edges: DataFrame, tol: float = 1e-12, max_rounds: int = 2000) -> DataFr
     scratch = Scratch(spark, "hits")
     stored = scratch.keep(edges.select("page_id", "link_id"))
     by_source = scratch.partitioned(stored, "page_id", store=False)
-    by_target = scratch.partitioned(stored, "link_id", store=False)
+    by_target = SpreadTable(scratch, stored, "link_id", "page_id", part_rows)
     vertices = scratch.keep(G.vertices_of(stored))
     hub = vertices.select("page_id", F.lit(1.0).alias("hub"))
     prev = None
@@ -189,7 +189,7 @@ def hits(edges: DataFrame, tol: float = 1e-12, max_rounds: int = 2000) -> DataFr
         for _ in range(CHUNK):
             auth = (by_source.join(narrow(h), "page_id").groupBy(F.col("link_id").alias("page_id"))
                     .agg(F.sum("hub").alias("authority")))
-            h = (by_target.join(narrow(auth.withColumnRenamed("page_id", "link_id")), "link_id")
+            h = (by_target.join(auth.withColumnRenamed("page_id", "link_id"))
                  .groupBy("page_id").agg(F.sum("authority").alias("hub")))
         auth = scratch.keep(auth)
         h = scratch.keep(h)
@@ -365,20 +365,20 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
     return allc.join(sizes, "component").select("page_id", "component", "size")
 
 
-def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
+def label_propagation(edges: DataFrame, rounds: int = 10, part_rows: int = PART_ROWS) -> DataFrame:
     """Synchronous label propagation: each round every vertex takes the label
     held by most of its neighbours (ties to the smallest label); a vertex
     without neighbours keeps its label."""
     scratch = Scratch(edges.sparkSession, "labels")
     edges = scratch.keep(edges.select("page_id", "link_id"))
     vertices = G.vertices_of(edges)
-    nbr = scratch.partitioned(G.undirected_neighbours(edges), "src")
-    isolated = vertices.join(nbr.select(F.col("src").alias("page_id")), "page_id", "left_anti")
-    fixed = scratch.keep(isolated.select("page_id", F.col("page_id").alias("label")))
-    labels = (nbr.select(F.col("src").alias("page_id")).distinct()
-              .select("page_id", F.col("page_id").alias("label")))
+    pairs = scratch.keep(G.undirected_neighbours(edges))
+    nbr = SpreadTable(scratch, pairs, "src", "dst", part_rows)
+    linked = scratch.keep(pairs.select(F.col("src").alias("page_id")).distinct())
+    fixed = scratch.keep(vertices.join(linked, "page_id", "left_anti").select("page_id", F.col("page_id").alias("label")))
+    labels = linked.select("page_id", F.col("page_id").alias("label"))
     for r in range(rounds):
-        counts = (nbr.join(narrow(labels.withColumnRenamed("page_id", "src")), "src")
+        counts = (nbr.join(labels.withColumnRenamed("page_id", "src"))
                   .groupBy(F.col("dst").alias("page_id"), "label").agg(F.count(F.lit(1)).alias("n")))
         best = counts.groupBy("page_id").agg(F.max(F.struct("n", (-F.col("label")).alias("neg"))).alias("b"))
         labels = best.select("page_id", (-F.col("b.neg")).alias("label"))
@@ -389,19 +389,20 @@ def label_propagation(edges: DataFrame, rounds: int = 10) -> DataFrame:
     return labels.select("page_id", F.col("label").alias("community"))
 
 
-def k_core_numbers(edges: DataFrame) -> DataFrame:
+def k_core_numbers(edges: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """Core number of every vertex, by iterating each vertex's estimate to
     the h-index of its neighbours' estimates, from the degree down."""
     scratch = Scratch(edges.sparkSession, "kcore")
     edges = scratch.keep(edges.select("page_id", "link_id"))
     vertices = G.vertices_of(edges)
-    nbr = scratch.partitioned(G.undirected_neighbours(edges), "src")
-    est = nbr.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("core"))
+    pairs = scratch.keep(G.undirected_neighbours(edges))
+    nbr = SpreadTable(scratch, pairs, "src", "dst", part_rows)
+    est = pairs.groupBy(F.col("src").alias("page_id")).agg(F.count(F.lit(1)).alias("core"))
     est = scratch.cut(est)
     while True:
         cur = est
         for _ in range(CHUNK):
-            vals = (nbr.join(narrow(cur.withColumnRenamed("page_id", "src")), "src")
+            vals = (nbr.join(cur.withColumnRenamed("page_id", "src"))
                     .groupBy(F.col("dst").alias("page_id"), "core").agg(F.count(F.lit(1)).alias("n")))
             w = (Window.partitionBy("page_id").orderBy(F.col("core").desc())
                  .rowsBetween(Window.unboundedPreceding, Window.currentRow))

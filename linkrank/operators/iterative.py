@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank.session import new_run_dir
 
+PART_ROWS = 1_000_000  # rows of one key that a cached table keeps together
+
 
 class Scratch:
     """Numbered cuts of one iterative run.
@@ -83,3 +86,33 @@ def narrow(df: DataFrame) -> DataFrame:
     and sorts neither.  Without the hint, adaptive execution may collect and
     broadcast the static table again at every step while it is small."""
     return df.hint("shuffle_hash")
+
+
+class SpreadTable:
+    """A static table that every step joins on ``key``, where one key may hold a large share of the rows.
+
+    Cached partitions aren't split by adaptive execution.  So the rows of a key are
+    dealt by ``other`` to parts of about ``part_rows`` rows, each part is placed by
+    itself, and a join copies the narrow side's row of such a key to all its parts.
+    The table of large keys has at most one row per ``part_rows`` rows."""
+
+    def __init__(self, scratch: Scratch, df: DataFrame, key: str, other: str, part_rows: int = PART_ROWS):
+        self._key = key
+        counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > part_rows)
+        self._large = scratch.keep(counts.select(key, F.ceil(F.col("_n") / part_rows).cast("int").alias("_parts")))
+        self._any = not self._large.isEmpty()
+        if self._any:
+            part = F.pmod(F.xxhash64(other), F.coalesce("_parts", F.lit(1))).cast("int")
+            df = df.join(self._large, key, "left").withColumn("_part", part).drop("_parts")
+        self.rows = scratch.partitioned(df, *self._on, store=False)
+
+    @property
+    def _on(self) -> list[str]:
+        return [self._key, "_part"] if self._any else [self._key]
+
+    def join(self, vector: DataFrame) -> DataFrame:
+        """The table's rows with the columns of ``vector``, which has one row per key."""
+        if self._any:
+            parts = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+            vector = vector.join(self._large, self._key, "left").withColumn("_part", F.explode(parts)).drop("_parts")
+        return self.rows.join(narrow(vector), self._on).drop("_part")

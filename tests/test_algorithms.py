@@ -95,7 +95,8 @@ def test_personalized_pagerank(spark, tables, graph):
         assert sum(got[topic].values()) == pytest.approx(1.0, abs=1e-9)
 
 
-def test_hits(graph):
+@pytest.mark.parametrize("part_rows", [1_000_000, 5])
+def test_hits(graph, part_rows):
     e, rows = graph
     vs = _verts(rows)
     idx = {v: i for i, v in enumerate(vs)}
@@ -108,7 +109,7 @@ def test_hits(graph):
         hub = a @ auth
         auth /= np.linalg.norm(auth)
         hub /= np.linalg.norm(hub)
-    got = {r.page_id: (r.hub, r.authority) for r in A.hits(e).collect()}
+    got = {r.page_id: (r.hub, r.authority) for r in A.hits(e, part_rows=part_rows).collect()}
     for v in vs:
         for g, w in zip(got[v], (hub[idx[v]], auth[idx[v]])):
             if w < 1e-3:
@@ -221,7 +222,8 @@ def _undirected(rows):
     return nb
 
 
-def test_label_propagation(graph):
+@pytest.mark.parametrize("part_rows", [1_000_000, 5])
+def test_label_propagation(graph, part_rows):
     e, rows = graph
     nb = _undirected(rows)
     label = {v: v for v in _verts(rows)}
@@ -237,11 +239,12 @@ def test_label_propagation(graph):
             best = max(cnt.values())
             new[v] = min(lab for lab, c in cnt.items() if c == best)
         label = new
-    got = {r.page_id: r.community for r in A.label_propagation(e).collect()}
+    got = {r.page_id: r.community for r in A.label_propagation(e, part_rows=part_rows).collect()}
     assert got == label
 
 
-def test_k_core(graph):
+@pytest.mark.parametrize("part_rows", [1_000_000, 5])
+def test_k_core(graph, part_rows):
     e, rows = graph
     nb = _undirected(rows)
     vs = _verts(rows)
@@ -259,7 +262,7 @@ def test_k_core(graph):
             for u in nb[v]:
                 if u in alive:
                     deg[u] -= 1
-    got = {r.page_id: r.core for r in A.k_core_numbers(e).collect()}
+    got = {r.page_id: r.core for r in A.k_core_numbers(e, part_rows=part_rows).collect()}
     assert got == core
 
 
