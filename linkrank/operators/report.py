@@ -35,6 +35,27 @@ def top_ranks(state: DataFrame, k: int = TOP_K, digits: int | None = None) -> Da
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
+def placed_ranks(state: DataFrame, digits: int = TIE_DIGITS) -> DataFrame:
+    """(page_id, pagerank, position) of every row, where ranks that agree in so many
+    significant digits tie and pages without a rank come last."""
+    rows = state.select("page_id", "pagerank", significant(F.col("pagerank"), digits).alias("_rank"))
+    return with_positions(rows, [F.col("_rank").desc_nulls_last(), F.col("page_id").asc()]).drop("_rank")
+
+
+def compare_tops(first: DataFrame, second: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The pages among the k first of either of two placed_ranks, with what both say of them.
+
+    Returns page_id, and pagerank and position as first_ and second_ columns, null
+    where a ranking lacks the page.  Only the 2k pages at most are joined."""
+    tops = first.where(F.col("position") <= k).select("page_id").unionByName(
+        second.where(F.col("position") <= k).select("page_id")).distinct()
+    for name, ranks in (("first", first), ("second", second)):
+        of_tops = ranks.join(F.broadcast(tops.select("page_id")), "page_id", "left_semi")
+        tops = tops.join(of_tops.select("page_id", F.col("pagerank").alias(f"{name}_pagerank"),
+                                        F.col("position").alias(f"{name}_position")), "page_id", "left")
+    return tops
+
+
 def distinct_titles(titles: DataFrame) -> DataFrame:
     """Distinct (page_id, title) pairs."""
     return titles.select("page_id", "title").distinct()

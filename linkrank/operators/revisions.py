@@ -176,11 +176,15 @@ def refreshed_page_records(dump_fields: DataFrame, latest: DataFrame) -> DataFra
     return kept.select("page_id", "ns", "title", "text").unionByName(feed)
 
 
+def linked_from_records(records: DataFrame) -> DataFrame:
+    """Linked pages of page records (page_id, ns, title, text)."""
+    info = X.sanitize_links(X.extract_raw_links(X.strip_redirects(X.filter_articles(records))))
+    return X.filter_linked_pages(info.withColumn("outlinks_count", F.size("outlinks")))
+
+
 def edges_from_records(records: DataFrame) -> DataFrame:
     """Distinct edges of page records (page_id, ns, title, text)."""
-    info = X.sanitize_links(X.extract_raw_links(X.strip_redirects(X.filter_articles(records))))
-    lp = X.filter_linked_pages(info.withColumn("outlinks_count", F.size("outlinks")))
-    return G.edges_from_linked(lp)
+    return G.edges_from_linked(linked_from_records(records))
 
 
 def graph_delta(old_edges: DataFrame, new_edges: DataFrame) -> DataFrame:
