@@ -3,7 +3,7 @@
 import pytest
 
 from linkrank.plans import estimates, extraction, linkgraph
-from tests.wiki_samples import TWELVE
+from tests.wiki_samples import TWELVE, page
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +52,32 @@ def test_links_that_only_a_redirect_resolves(spark, wiki):
 def test_estimated_link_targets(spark, wiki):
     found = estimates.approx_distinct_link_targets(spark, wiki).first()
     assert found.resolved_targets == 6 and found.targets == 6 + linkgraph.unresolved_link_targets(spark, wiki).count()
+
+
+def test_sizes_of_every_stage(spark, wiki):
+    # Alpha stands in the dump three times, as a source of links and as their target
+    assert rows(linkgraph.graph_summary_counts(spark, wiki)) == [(18, 14, 12, 10, 23, 25, 10, 1, 6, 6, 5)]
+
+
+def test_forms_of_links(spark, wiki):
+    found = {tuple(r) for r in extraction.link_form_counts(spark, wiki).collect()}
+    assert {(1, 4, 4, 0, 0, 0, 0), (2, 3, 1, 1, 1, 0, 0), (9, 0, 0, 0, 0, 0, 0), (12, 1, 1, 0, 0, 0, 1)} <= found
+
+
+def test_pages_by_namespace_and_redirects(spark, wiki):
+    spark.createDataFrame([(0, "Main")], "ns int, name string").write.parquet(f"{wiki}/wiki_namespaces.parquet")
+    assert rows(extraction.namespace_page_counts(spark, wiki)) == [(0, "Main", 13, 12), (1, None, 1, 0)]
+    assert rows(extraction.redirect_targets(spark, wiki)) == [(9, "Moved", "Alpha")]
+
+
+def test_lookup_tables_are_never_overwritten(spark, wiki, out_dir):
+    sizes = [("id_title", 10), ("in_adjacency", 6), ("out_adjacency", 6), ("title_id", 10)]
+    assert rows(linkgraph.export_lookup_tables(spark, wiki, f"{out_dir}/tables")) == sizes
+    with pytest.raises(FileExistsError):
+        linkgraph.export_lookup_tables(spark, wiki, f"{out_dir}/tables")
+
+
+def test_titles_of_several_pages(spark, out_dir):
+    lines = [page(title, 0, i, "[[Twin]]") for title, i in (("Twin", 5), ("Twin", 4), ("Twin", 4), ("twin", 6))]
+    spark.createDataFrame([(line,) for line in lines], "html string").write.parquet(f"{out_dir}/wiki_pages.parquet")
+    assert rows(linkgraph.title_collisions(spark, out_dir)) == [("Twin", [4, 5], 2)]
