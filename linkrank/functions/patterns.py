@@ -45,3 +45,6 @@ DECIMAL = r"\A[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
 
 # A stored link list: '{' then '(integer)' items separated by commas then '}'.
 LINK_BAG = r"\A\{\([+-]?[0-9]+\)(?:,\([+-]?[0-9]+\))*\}\z"
+
+# The body of a category link; group 1 is the category's name.
+CATEGORY = r"(?is)\Acategory:(.*)\z"

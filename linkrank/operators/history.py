@@ -1,6 +1,6 @@
 """What pages held over time, from the revisions of the edit feed.
 
-Both jobs number a page's revisions and look at the one before, within buckets of an
+The jobs look at the revision before each one, within buckets of an
 hour (see :mod:`linkrank.operators.sequences`), so that a page with a large share of
 the feed is worked on by many tasks.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.functions import text as T
 from linkrank.operators.iterative import Scratch
 from linkrank.operators.revisions import revision_links
-from linkrank.operators.sequences import previous_values, running_sum, time_bucket
+from linkrank.operators.sequences import latest_before, previous_values, running_sum, time_bucket
 
 
 def _numbered(revs: DataFrame) -> DataFrame:
@@ -22,6 +22,14 @@ def _numbered(revs: DataFrame) -> DataFrame:
                        time_bucket(F.col("rev_ts")), name="n").drop("_one")
 
 
+def _feed_title() -> Column:
+    return T.trim_low(T.fold_spaces(F.col("title")))
+
+
+def _is_article() -> Column:
+    return (F.col("ns") == 0) & F.col("text").isNotNull() & T.is_clean_title(_feed_title())
+
+
 def link_history(revs: DataFrame) -> DataFrame:
     """One row per page, link and unbroken run of revisions that have the link.
 
@@ -31,8 +39,7 @@ def link_history(revs: DataFrame) -> DataFrame:
     have hold no links.  Only a revision's changes are followed, not the links that
     it leaves as they are."""
     bucket = time_bucket(F.col("rev_ts"))
-    is_article = (F.col("ns") == 0) & F.col("text").isNotNull() & T.is_clean_title(T.trim_low(T.fold_spaces(F.col("title"))))
-    links = F.when(is_article, revision_links(F.col("text"))).otherwise(F.array().cast("array<string>"))
+    links = F.when(_is_article(), revision_links(F.col("text"))).otherwise(F.array().cast("array<string>"))
     scratch = Scratch(revs.sparkSession, "link-history")
     numbered = scratch.keep(_numbered(revs.select("page_id", "rev_id", "rev_ts", links.alias("links"))))
 
@@ -68,3 +75,48 @@ def identity_reverts(revs: DataFrame) -> DataFrame:
     same = previous_values(texts, ["page_id", "digest"], ["n"], ["rev_id", "n"], time_bucket(F.col("rev_ts")))
     return (same.where("prev_n < n - 1")
             .select("page_id", "rev_id", F.col("prev_rev_id").alias("restored_rev"), (F.col("n") - F.col("prev_n") - 1).alias("reverted")))
+
+
+def links_at_edits(revs: DataFrame, linked: DataFrame) -> DataFrame:
+    """The links that each edited page held just before the edit, and where they led then.
+
+    Takes the distinct revisions of the feed and the linked pages of the dump, which
+    count until a page's first revision.  Returns rev_id, page_id, outlink and link_ids,
+    the ascending ids of the pages that had this title at that moment.  Edits are in the
+    order of (rev_ts, rev_id) over all pages.
+
+    A title's holders are followed through their changes only.  A link to a title that
+    never changed hands needs no search in time."""
+    scratch = Scratch(revs.sparkSession, "links-at-edits")
+    bucket, order = time_bucket(F.col("rev_ts")), ["rev_ts", "rev_id"]
+    linked = scratch.keep(linked.select("page_id", "title", "outlinks"))
+    outlinks = F.when(_is_article(), T.clean_links(T.link_bodies(T.strip_redirect_markers(T.fold_spaces(F.col("text"))))))
+    records = scratch.keep(
+        revs.select("page_id", *order, _feed_title().alias("title"), outlinks.alias("outlinks"))
+        .select("page_id", *order, F.when(F.size("outlinks") > 0, F.col("title")).alias("title"),
+                F.array_distinct(F.filter("outlinks", lambda x: x != "")).alias("links")))
+    edits = scratch.keep(previous_values(records, ["page_id"], order, ["rev_id", "title", "links"], bucket).drop("links"))
+    first = edits.where("prev_rev_id IS NULL").select("page_id", *order, "title")
+
+    dump_links = linked.select("page_id", F.explode("outlinks").alias("outlink")).where("outlink != ''").distinct()
+    held = (edits.select("page_id", *order, F.explode("prev_links").alias("outlink"))
+            .unionByName(first.drop("title").join(dump_links, "page_id")))
+
+    dump_titles = linked.select("page_id", "title").distinct()
+    changed = edits.where("NOT title <=> prev_title")
+    ends = (changed.select("page_id", *order, F.col("prev_title").alias("outlink"))
+            .unionByName(first.withColumnRenamed("title", "now").join(dump_titles, "page_id")
+                         .where("NOT title <=> now").select("page_id", *order, F.col("title").alias("outlink"))))
+    begins = changed.select("page_id", *order, F.col("title").alias("outlink"))
+    events = scratch.keep(begins.withColumn("holds", F.lit(True)).unionByName(ends.withColumn("holds", F.lit(False)))
+                          .where("outlink IS NOT NULL").withColumnRenamed("page_id", "link_id"))
+    holders = (dump_titles.select(F.col("title").alias("outlink"), F.col("page_id").alias("link_id"),
+                                  F.lit(True).alias("at_start"), F.lit(False).alias("changes"))
+               .unionByName(events.select("outlink", "link_id", F.lit(False).alias("at_start"), F.lit(True).alias("changes")))
+               .groupBy("outlink", "link_id").agg(F.max("at_start").alias("at_start"), F.max("changes").alias("changes")))
+
+    led = scratch.keep(held.join(holders, "outlink", "left"))
+    searched = latest_before(led.where("changes"), events, ["outlink", "link_id"], order, "holds", bucket)
+    settled = led.where("NOT coalesce(changes, false)").withColumn("holds", F.lit(None).cast("boolean"))
+    return (searched.unionByName(settled).groupBy("rev_id", "page_id", "outlink")
+            .agg(F.sort_array(F.collect_set(F.when(F.coalesce("holds", "at_start"), F.col("link_id")))).alias("link_ids")))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkrank.functions import patterns as P
+from linkrank.functions import text as X
 from linkrank.operators.iterative import Scratch
 from linkrank.operators.ordering import rank_order, running_in_groups, significant, with_positions
 
@@ -102,13 +104,13 @@ def cumulative_rank_share(state: DataFrame) -> DataFrame:
                       (F.col("running_pagerank") / total).alias("share"))
 
 
-def _place(rows: DataFrame, value: str, name: str) -> DataFrame:
-    """Add ``name``: 1 + the number of rows of the same step with a larger ``value``.
+def _place(rows: DataFrame, value: str, name: str, group: str = "step") -> DataFrame:
+    """Add ``name``: 1 + the number of rows of the same ``group`` with a larger ``value``.
 
     Rows with equal values are counted before they are put in order."""
-    values = running_in_groups(rows.groupBy("step", value).agg(F.count(F.lit(1)).alias("_n")), ["step"], [F.col(value).desc()],
+    values = running_in_groups(rows.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")), [group], [F.col(value).desc()],
                                "_n", "_upto")
-    return rows.join(values.select("step", value, (F.col("_upto") - F.col("_n") + 1).alias(name)), ["step", value])
+    return rows.join(values.select(group, value, (F.col("_upto") - F.col("_n") + 1).alias(name)), [group, value])
 
 
 def rank_drift(states: DataFrame) -> DataFrame:
@@ -127,3 +129,42 @@ def rank_drift(states: DataFrame) -> DataFrame:
              .where("change != 0").withColumn("size", F.abs("change")))
     return _place(scratch.keep(moved), "size", "change_rank").select(
         F.col("step").cast("int"), "page_id", "previous_position", "position", "change", "change_rank")
+
+
+def rank_sources(top: DataFrame, state: DataFrame, before: DataFrame) -> DataFrame:
+    """Which pages the rank of the ``top`` pages (page_id, position) comes from.
+
+    ``state`` has the links of every page and ``before`` the ranks (page_id, pagerank)
+    that the last step started from.  Returns page_id, position, source_id, contribution,
+    share (of all that the page receives) and source_position, largest contribution first.
+    ``top`` is a short list; each of its pages may have any number of sources."""
+    links = state.select(F.col("page_id").alias("source_id"), F.size("links").alias("_n"), F.explode("links").alias("page_id"))
+    given = (links.join(F.broadcast(top.select("page_id", "position")), "page_id")
+             .join(before.where("pagerank IS NOT NULL").select(F.col("page_id").alias("source_id"), "pagerank"), "source_id")
+             .select("page_id", "position", "source_id", (F.col("pagerank") / F.col("_n")).alias("contribution")))
+    given = Scratch(state.sparkSession, "rank-sources").keep(given.withColumn("_value", significant(F.col("contribution"), TIE_DIGITS)))
+    totals = given.groupBy("page_id").agg(F.sum("contribution").alias("_total"))
+    return (_place(given, "_value", "source_position", "page_id").join(F.broadcast(totals), "page_id")
+            .select("page_id", "position", "source_id", "contribution", (F.col("contribution") / F.col("_total")).alias("share"),
+                    "source_position"))
+
+
+def category_top_pages(raw_links: DataFrame, ranks: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest-ranked pages of every category.
+
+    Takes the raw links (page_id, title, raw_links) of all articles and (page_id,
+    pagerank); pages without a rank come last.  Returns category, page_id, title,
+    pagerank, position and pages, the size of the category; a page with several
+    titles has a row for each."""
+    body = F.transform("raw_links", lambda x: X.trim_low(F.substring_index(x, "|", 1)))
+    names = F.transform(body, lambda x: X.trim_low(F.regexp_extract(x, P.CATEGORY, 1)))
+    scratch = Scratch(raw_links.sparkSession, "categories")
+    articles = scratch.keep(raw_links.select("page_id", "title", F.array_distinct(names).alias("names")))
+    members = scratch.keep(articles.select("page_id", F.explode("names").alias("category")).where("category != ''").distinct())
+    # Spark keeps each task's k best rows of a category before it brings them together
+    best = Window.partitionBy("category").orderBy(significant(F.col("pagerank"), TIE_DIGITS).desc_nulls_last(), "page_id")
+    first = (members.join(ranks.select("page_id", "pagerank"), "page_id", "left")
+             .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k))
+    sizes = members.groupBy("category").agg(F.count(F.lit(1)).alias("pages"))
+    return (first.join(sizes, "category").join(articles.select("page_id", "title").distinct(), "page_id")
+            .select("category", "page_id", "title", "pagerank", "position", "pages"))

@@ -55,3 +55,23 @@ def running_sum(df: DataFrame, key: list[str], order: list[str], value: str, buc
     offsets = totals.select(*key, "_bucket", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     d = d.join(offsets, [*key, "_bucket"], "left")
     return d.withColumn(name, F.col("_offset") + F.col("_within")).drop("_bucket", "_within", "_offset")
+
+
+def latest_before(lookups: DataFrame, events: DataFrame, key: list[str], order: list[str], value: str,
+                  bucket: Column) -> DataFrame:
+    """The rows of ``lookups`` with ``value``, that of the latest of ``events`` with the
+    same key which comes before the row in ``order``; NULL if there is none.
+
+    An event at the very place of a row doesn't count.  ``value`` is never NULL in
+    ``events``, and ``bucket`` must not decrease along ``order`` within a key."""
+    rows = (lookups.withColumn("_event", F.lit(False))
+            .unionByName(events.select(*key, *order, value).withColumn("_event", F.lit(True)), allowMissingColumns=True)
+            .withColumn("_bucket", bucket))
+    inside = (Window.partitionBy(*key, "_bucket").orderBy(*order, "_event")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    last = rows.groupBy(*key, "_bucket").agg(F.max_by(value, F.when(F.col("_event"), F.struct(*order))).alias("_last"))
+    carry = last.select(*key, "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_carry"))
+    return (rows.withColumn("_within", F.last(value, ignorenulls=True).over(inside)).where("NOT _event")
+            .join(carry, [*key, "_bucket"], "left").withColumn(value, F.coalesce("_within", "_carry"))
+            .drop("_event", "_bucket", "_within", "_carry"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkrank.operators import history as H
 from linkrank.operators import revisions as V
 from linkrank.operators.rank import write_complete
-from linkrank.plans.common import edges, page_fields
+from linkrank.plans.common import edges, linked, page_fields
 from linkrank.session import new_run_dir
 from linkrank.sources.tables import read_table
 from linkrank.streaming import feed as S
@@ -68,6 +68,11 @@ def link_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.link_history(revisions(spark, tables_dir, V.REVISION_COLUMNS))
 
 
+def links_at_edit_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links that each page held just before each edit, and where they led at that moment."""
+    return H.links_at_edits(revisions(spark, tables_dir, V.REVISION_COLUMNS), linked(spark, tables_dir))
+
+
 def identity_reverts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Edits that restore an earlier text of their page, over the feed read as a stream."""
     return H.identity_reverts(dedupe_revision_deliveries(spark, tables_dir, run_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkrank.operators import algorithms as A
 from linkrank.operators import graph as G
+from linkrank.operators import reach as R
 from linkrank.operators import similarity as S
 from linkrank.plans.common import edges, linked
 from linkrank.sources.tables import read_table
@@ -66,3 +67,13 @@ def triangle_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten pages most similar to each page by who links to them."""
     return S.related_pages(edges(spark, tables_dir))
+
+
+def bow_tie_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages of the wiki's mutually linked core, before it, behind it and beside it."""
+    return R.bow_tie_regions(edges(spark, tables_dir))
+
+
+def closeness_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How few clicks each page is from the pages that lead to it, estimated."""
+    return R.closeness_centrality(edges(spark, tables_dir))

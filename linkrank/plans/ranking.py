@@ -316,3 +316,18 @@ def ranked_search_index(spark: SparkSession, tables_dir: str, run_dir: str | Non
     ranks = wiki_ranks(spark, tables_dir, f"{run_dir}/ranking").select("page_id", "pagerank")
     I.write_index(I.ranked_index(X.filter_articles(page_fields(spark, tables_dir)), ranks), f"{run_dir}/index")
     return I.read_index(spark, f"{run_dir}/index")
+
+
+def explain_top_ranks(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The pages that the wiki's top 300 pages get their rank from, and each one's share."""
+    run_dir = run_dir or new_run_dir(spark, "explain_ranks")
+    final = wiki_ranks(spark, tables_dir, run_dir)
+    before = SnapshotStore(spark, f"{run_dir}/snapshots").load(R.ITERATIONS - 1)
+    return T.rank_sources(T.top_ranks(final, digits=T.TIE_DIGITS), final, before)
+
+
+def category_top_pages(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The ten highest-ranked articles of each wiki category."""
+    ranks = wiki_ranks(spark, tables_dir, run_dir or new_run_dir(spark, "category_pages"))
+    articles = X.strip_redirects(X.filter_articles(page_fields(spark, tables_dir)))
+    return T.category_top_pages(X.extract_raw_links(articles), ranks)
