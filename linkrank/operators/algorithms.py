@@ -2,20 +2,20 @@
 
 Every algorithm is a loop of joins and aggregations.  Steps are written so
 that each reads the previous vector once: vertices' own values take part
-through added self-loops, and PageRank's dangling rank travels through a
-virtual sink vertex instead of a second pass over the ranks.  So several steps can
-be planned lazily before one lineage cut (:class:`Scratch`), and
-aggregations combine map-side before they shuffle, which absorbs hub
-vertices.
+through added self-loops, and PageRank's dangling rank is made up for by
+scaling at the end.  So several steps can be planned lazily before one
+lineage cut (:class:`Scratch`), and aggregations combine map-side before they
+shuffle, which absorbs hub vertices.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
-from linkrank.operators.iterative import PART_ROWS, Scratch, SpreadTable, narrow
+from linkrank.operators.iterative import PART_ROWS, Scratch, SpreadTable, fixed_plans, narrow
 
 DAMPING = 0.85
 CHUNK = 5
@@ -25,14 +25,10 @@ RANK_CHUNK = 5
 # Largest relative change over a chunk at which PageRank stops; the
 # remaining error is below d / (1 - d) times the last step's change.
 RANK_TOL = 1e-9
-
-
-def _max_rel_change(prev: DataFrame, cur: DataFrame, key: list[str], col: str) -> float:
-    j = prev.alias("p").join(cur.alias("c"), key, "full_outer")
-    d = F.abs(F.coalesce(F.col(f"c.{col}"), F.lit(0.0)) - F.coalesce(F.col(f"p.{col}"), F.lit(0.0)))
-    scale = F.greatest(F.abs(F.coalesce(F.col(f"c.{col}"), F.lit(0.0))), F.lit(1e-300))
-    v = j.agg(F.max(d / scale)).first()[0]
-    return float(v or 0.0)
+# Chunks whose outcomes are combined into the next start.
+RANK_HISTORY = 3
+# Topics whose ranks travel side by side in one row.
+TOPICS_PER_ROW = 8
 
 
 def _changed(prev: DataFrame, cur: DataFrame, key: list[str], col: str) -> int:
@@ -43,10 +39,6 @@ def _changed(prev: DataFrame, cur: DataFrame, key: list[str], col: str) -> int:
 # ------------------------------------------------------------------ PageRank
 
 
-# Id of the virtual vertex that collects dangling rank; no page has it.
-SINK = -(2 ** 63)
-
-
 def _share_edges(weighted: DataFrame) -> DataFrame:
     """(page_id, link_id, share): each source's weights scaled to sum 1."""
     total = weighted.groupBy("page_id").agg(F.sum("w").alias("_W"))
@@ -54,26 +46,78 @@ def _share_edges(weighted: DataFrame) -> DataFrame:
             .select("page_id", "link_id", (F.col("w") / F.col("_W")).alias("share")))
 
 
-def _converge(scratch: Scratch, start: DataFrame, step, key: list[str], col: str,
-              tol: float, max_steps: int) -> DataFrame:
-    """Apply ``step`` in chunks until the largest relative change of ``col``
-    over a chunk is below ``tol``."""
-    ranks = start
-    done = 0
-    while done < max_steps:
-        cur = ranks
+def _best_mixture(dots: np.ndarray) -> list[float]:
+    """Weights of sum 1 that make the weighted sum of some vectors shortest, from
+    the vectors' dot products.  The first vector alone, if these don't tell."""
+    alone = [1.0] + [0.0] * (len(dots) - 1)
+    gaps = dots[1:, 1:] - dots[1:, :1] - dots[:1, 1:] + dots[0, 0]
+    length = np.sqrt(np.maximum(np.diag(gaps), 0.0))
+    if not np.isfinite(dots).all() or not (length > 0).all():
+        return alone
+    found = np.linalg.lstsq(gaps / np.outer(length, length), (dots[0, 0] - dots[1:, 0]) / length, rcond=1e-12)[0] / length
+    return [float(1 - found.sum()), *map(float, found)] if np.isfinite(found).all() else alone
+
+
+def _settled_ranks(scratch: Scratch, shares: DataFrame, given: DataFrame, d: float, tol: float,
+                   max_steps: int) -> DataFrame:
+    """Solve x = given + d * P'x, with P the shares (page_id, link_id, share).
+
+    ``given`` has one row per vertex: page_id and one column per vector to solve
+    for.  A vertex that no given rank reaches stays NULL.
+
+    Plain steps shrink the error by no more than d each.  So after every chunk
+    of steps the outcomes of the last chunks are combined such that their
+    changes cancel as far as possible (Anderson, 1965), and the next chunk
+    starts there.  The loop ends when a chunk of plain steps changes no rank by
+    more than ``tol`` of its value, wherever it started."""
+    names = given.columns[1:]
+    shares = scratch.partitioned(shares, "page_id", store=False)
+    nodes = scratch.partitioned(given, "page_id", store=False)
+
+    def step(cur):
+        inbound = (shares.join(narrow(cur), "page_id").groupBy("link_id")
+                   .agg(*[F.sum(F.col("share") * F.col(c)).alias(f"in_{c}") for c in names]))
+        return (nodes.join(narrow(inbound), nodes.page_id == inbound.link_id, "left")
+                .select(nodes.page_id, *[
+                    F.when(nodes[c].isNotNull() | F.col(f"in_{c}").isNotNull(),
+                           F.coalesce(nodes[c], F.lit(0.0)) + F.lit(d) * F.coalesce(f"in_{c}", F.lit(0.0))).alias(c)
+                    for c in names]))
+
+    def value(c, kind, age):
+        return F.coalesce(f"{c}_{kind}{age}", F.lit(0.0))
+
+    # <column>_from<i> and <column>_to<i>: start and outcome of the chunk i chunks ago
+    starts = nodes.select("page_id", *[(F.col(c) / (1 - d)).alias(f"{c}_from0") for c in names])
+    chunks, last = 1, None
+    for _ in range(0, max_steps, RANK_CHUNK):
+        cur = starts.select("page_id", *[F.col(f"{c}_from0").alias(c) for c in names])
         for _ in range(RANK_CHUNK):
             cur = step(cur)
-        cur = scratch.cut(cur)
-        done += RANK_CHUNK
-        change = _max_rel_change(ranks.where(F.col("page_id") != SINK), cur.where(F.col("page_id") != SINK),
-                                 key, col)
-        ranks = cur
-        if change < tol:
-            break
-    else:
-        raise RuntimeError(f"ranks did not settle in {max_steps} steps")
-    return ranks.where(F.col("page_id") != SINK)
+        past = scratch.cut(cur.select("page_id", *[F.col(c).alias(f"{c}_to0") for c in names])
+                           .join(narrow(starts), "page_id"))
+        moved = {(c, i): F.coalesce(F.try_divide(value(c, "to", i) - value(c, "from", i), F.col(f"{c}_to0")), F.lit(0.0))
+                 for c in names for i in range(chunks)}
+        pairs = [(i, j) for i in range(chunks) for j in range(i + 1)]
+        change, *sums = past.agg(F.max(F.greatest(*[F.abs(moved[c, 0]) for c in names], F.lit(0.0))),
+                                 *[F.sum(sum(moved[c, i] * moved[c, j] for c in names)) for i, j in pairs]).first()
+        if change is None or change < tol:
+            return past.select("page_id", *[F.col(f"{c}_to0").alias(c) for c in names])
+        if last is not None and change > last:
+            chunks = 1
+        last = change
+        dots = np.zeros((chunks, chunks))
+        for (i, j), x in zip(pairs, sums):
+            if i < chunks:
+                dots[i, j] = dots[j, i] = x
+        weights = _best_mixture(dots)
+        kept = min(chunks, RANK_HISTORY - 1)
+        mixed = {c: sum(w * value(c, "to", i) for i, w in enumerate(weights)) for c in names}
+        starts = past.select(
+            "page_id", *[F.when(F.col(f"{c}_to0").isNull() | (mixed[c] > 0), F.when(F.col(f"{c}_to0").isNotNull(), mixed[c]))
+                         .otherwise(F.col(f"{c}_to0")).alias(f"{c}_from0") for c in names],
+            *[F.col(f"{c}_{kind}{i}").alias(f"{c}_{kind}{i + 1}") for c in names for kind in ("from", "to") for i in range(kept)])
+        chunks = kept + 1
+    raise RuntimeError(f"ranks did not settle in {max_steps} steps")
 
 
 def stationary_pagerank(weighted: DataFrame, d: float = DAMPING, tol: float = RANK_TOL,
@@ -85,23 +129,14 @@ def stationary_pagerank(weighted: DataFrame, d: float = DAMPING, tol: float = RA
     solution.  The steps therefore leave it out, and the settled ranks are
     divided by their sum: x = (1-d)/N + d * P'x, then x / sum(x)."""
     scratch = Scratch(weighted.sparkSession, "pagerank")
-    shares = scratch.keep(_share_edges(weighted))
+    shares = scratch.keep(_share_edges(scratch.keep(weighted)))
     vertices = scratch.keep(G.vertices_of(shares))
     n = vertices.count()
     if n == 0:
         return vertices.select("page_id", F.lit(None).cast("double").alias("pagerank"))
-    shares = scratch.partitioned(shares, "page_id", store=False)
-    nodes = scratch.partitioned(vertices, "page_id", store=False)
-
-    def step(cur):
-        inbound = (shares.join(narrow(cur), "page_id")
-                   .groupBy("link_id").agg(F.sum(F.col("share") * F.col("pagerank")).alias("inbound")))
-        return (nodes.join(narrow(inbound), nodes.page_id == inbound.link_id, "left")
-                .select(nodes.page_id, (F.lit((1 - d) / n) + F.lit(d) * F.coalesce("inbound", F.lit(0.0)))
-                        .alias("pagerank")))
-
-    start = nodes.select("page_id", F.lit(1.0 / n).alias("pagerank"))
-    ranks = _converge(scratch, start, step, ["page_id"], "pagerank", tol, max_steps)
+    given = vertices.select("page_id", F.lit((1 - d) / n).alias("pagerank"))
+    with fixed_plans(scratch.spark):
+        ranks = _settled_ranks(scratch, shares, given, d, tol, max_steps)
     scratch.release()
     total = ranks.agg(F.sum("pagerank")).first()[0]
     return ranks.select("page_id", (F.col("pagerank") / total).alias("pagerank"))
@@ -125,45 +160,34 @@ def personalized_pagerank(edges: DataFrame, seeds: DataFrame, d: float = DAMPING
     the topic's seed pages in proportion to their weights.
 
     ``seeds`` is (topic, page_id, weight); seeds that are not vertices are
-    ignored.  Ranks are keyed by (topic, page_id), and only pages reachable
-    from a topic's seeds get a row.  As in :func:`stationary_pagerank`, a
-    per-topic sink collects dangling rank and passes it to the seeds."""
-    spark = edges.sparkSession
-    scratch = Scratch(spark, "personalized")
+    ignored.  Only pages reachable from a topic's seeds get a row.  As in
+    :func:`stationary_pagerank`, dangling rank only scales a topic's scores.
+    A row holds the scores of TOPICS_PER_ROW topics, so these share each pass
+    over the edges; more topics are solved in turn."""
+    scratch = Scratch(edges.sparkSession, "personalized")
     edges = scratch.keep(edges.select("page_id", "link_id"))
-    shares = _share_edges(edges.select("page_id", "link_id", F.lit(1.0).alias("w")))
-    vertices = G.vertices_of(edges)
-    s = seeds.join(vertices, "page_id", "left_semi")
-    total = s.groupBy("topic").agg(F.sum("weight").alias("_t"))
-    teleport = scratch.keep(s.join(total, "topic")
-                           .select("topic", "page_id", (F.col("weight") / F.col("_t")).alias("s")))
-    dangling = vertices.join(shares.select("page_id"), "page_id", "left_anti")
-    aug = (shares.select(F.lit(None).cast("string").alias("topic"), "page_id", "link_id", "share")
-           .unionByName(dangling.select(F.lit(None).cast("string").alias("topic"), "page_id",
-                                        F.lit(SINK).alias("link_id"), F.lit(1.0).alias("share")))
-           .unionByName(teleport.select("topic", F.lit(SINK).alias("page_id"),
-                                        F.col("page_id").alias("link_id"), F.col("s").alias("share"))))
-    aug = scratch.partitioned(aug, "page_id")
-    start = (teleport.select("topic", "page_id", F.col("s").alias("score"))
-             .unionByName(teleport.select("topic").distinct()
-                          .select("topic", F.lit(SINK).alias("page_id"), F.lit(0.0).alias("score"))))
-
-    def step(cur):
-        a, c = aug.alias("a"), cur.alias("c")
-        cond = (F.col("a.page_id") == F.col("c.page_id")) & (
-            F.col("a.topic").isNull() | (F.col("a.topic") == F.col("c.topic")))
-        inbound = (a.join(narrow(c), cond)
-                   .groupBy(F.col("c.topic").alias("topic"), F.col("a.link_id").alias("page_id"))
-                   .agg(F.sum(F.col("a.share") * F.col("c.score")).alias("inbound")))
-        got = F.coalesce("inbound", F.lit(0.0))
-        return (inbound.join(teleport, ["topic", "page_id"], "full_outer")
-                .select("topic", "page_id",
-                        F.when(F.col("page_id") == SINK, got)
-                        .otherwise(F.lit(1 - d) * F.coalesce("s", F.lit(0.0)) + F.lit(d) * got)
-                        .alias("score")))
-
-    scores = _converge(scratch, start, step, ["topic", "page_id"], "score", tol, max_steps)
-    scratch.release()
+    shares = scratch.keep(_share_edges(edges.select("page_id", "link_id", F.lit(1.0).alias("w"))))
+    vertices = scratch.keep(G.vertices_of(edges))
+    s = scratch.keep(seeds.join(vertices, "page_id", "left_semi").select("topic", "page_id", "weight"))
+    total = (s.groupBy("topic").agg(F.sum("weight").alias("_t"))
+             .withColumn("_n", F.row_number().over(Window.orderBy("topic")) - 1))
+    topics = scratch.keep(total.where(F.col("topic").isNotNull()))
+    teleport = scratch.keep(s.join(topics, "topic").select("_n", "page_id", (F.col("weight") / F.col("_t")).alias("s")))
+    scores = topics.select("topic", F.lit(0).cast("long").alias("page_id"), F.lit(0.0).alias("score")).limit(0)
+    count = topics.count()
+    for first in range(0, count, TOPICS_PER_ROW):
+        numbers = range(first, min(first + TOPICS_PER_ROW, count))
+        own = teleport.groupBy("page_id").agg(*[F.sum(F.when(F.col("_n") == n, (1 - d) * F.col("s"))).alias(f"t{n}")
+                                                for n in numbers])
+        given = scratch.keep(vertices.join(own, "page_id", "left"))
+        with fixed_plans(scratch.spark):
+            ranks = _settled_ranks(scratch, shares, given, d, tol, max_steps)
+        sums = ranks.agg(*[F.sum(f"t{n}") for n in numbers]).first()
+        each = F.array(*[F.struct(F.lit(n).alias("_n"), (F.col(f"t{n}") / x).alias("score")) for n, x in zip(numbers, sums)])
+        rows = (ranks.select("page_id", F.explode(each).alias("r")).select("page_id", "r.*").where(F.col("score").isNotNull())
+                .join(F.broadcast(topics.where(F.col("_n").isin(*numbers))), "_n").select("topic", "page_id", "score"))
+        scores = scores.unionByName(scratch.keep(rows))
+        scratch.release()
     return scores
 
 

@@ -9,13 +9,13 @@ from linkrank.operators import algorithms as A
 from linkrank.operators import graph as G
 from linkrank.operators import reach as R
 from linkrank.operators import similarity as S
-from linkrank.plans.common import edges, linked
+from linkrank.plans.common import edges, linked, stored_edges
 from linkrank.sources.tables import read_table
 
 
 def textbook_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standard PageRank of the link graph, for comparison."""
-    return A.textbook_pagerank(edges(spark, tables_dir))
+    return A.textbook_pagerank(stored_edges(spark, tables_dir))
 
 
 def personalized_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,6 +95,14 @@ def test_personalized_pagerank(spark, tables, graph):
         assert sum(got[topic].values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_pagerank_settles_in_80_steps(graph):
+    """Plain steps need over 100."""
+    e, rows = graph
+    got = A.stationary_pagerank(e.selectExpr("page_id", "link_id", "1D AS w"), max_steps=80).collect()
+    want = _pagerank(rows)
+    assert {r.page_id: r.pagerank for r in got} == pytest.approx(want, rel=1e-6)
+
+
 @pytest.mark.parametrize("part_rows", [1_000_000, 5])
 def test_hits(graph, part_rows):
     e, rows = graph
