@@ -20,7 +20,7 @@ def textbook_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def personalized_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic-sensitive PageRank from each topic's start pages."""
-    return A.personalized_pagerank(edges(spark, tables_dir), read_table(spark, tables_dir, "topic_pages"))
+    return A.personalized_pagerank(stored_edges(spark, tables_dir), read_table(spark, tables_dir, "topic_pages"))
 
 
 def weighted_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:

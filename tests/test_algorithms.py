@@ -103,6 +103,21 @@ def test_pagerank_settles_in_80_steps(graph):
     assert {r.page_id: r.pagerank for r in got} == pytest.approx(want, rel=1e-6)
 
 
+def test_topics_settle_in_80_steps(spark, graph, monkeypatch):
+    """Three topics, of which two fit in a row."""
+    monkeypatch.setattr(A, "TOPICS_PER_ROW", 2)
+    e, rows = graph
+    vs = _verts(rows)
+    picked = {"a": vs[:1], "b": vs[5:8], "c": vs[-2:]}
+    seeds = spark.createDataFrame([(t, v, 2.0) for t, pages in picked.items() for v in pages], "topic string, page_id bigint, weight double")
+    got = defaultdict(dict)
+    for r in A.personalized_pagerank(e, seeds, max_steps=80).collect():
+        got[r.topic][r.page_id] = r.score
+    for topic, pages in picked.items():
+        want = _pagerank(rows, seeds=np.array([(v in pages) / len(pages) for v in vs]))
+        assert got[topic] == pytest.approx({v: x for v, x in want.items() if x > 0}, rel=1e-6)
+
+
 @pytest.mark.parametrize("part_rows", [1_000_000, 5])
 def test_hits(graph, part_rows):
     e, rows = graph
