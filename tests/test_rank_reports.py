@@ -50,6 +50,17 @@ def test_ranks_until_converged(spark, wiki, steps):
     assert {r.page_id: r.pagerank for r in got} == pytest.approx(ranks[last])
 
 
+def test_steps_until_converged_share_snapshots(spark, wiki, steps, out_dir):
+    """Seven steps are stored in two jobs, each with all its steps' ranks."""
+    got = ranking.pagerank_until_converged(spark, wiki, run_dir=out_dir, tol=0.0, max_steps=7).collect()
+    assert {r.page_id: (r.pagerank, r.steps) for r in got} == {v: (x and pytest.approx(x), 7) for v, x in steps[0][7].items()}
+    stored = [spark.read.parquet(f"{out_dir}/snapshots/steps_{a}_to_{b}").collect() for a, b in ((0, 5), (5, 7))]
+    for first, rows in zip((0, 5), stored):
+        for r in rows:
+            for i, rank in enumerate(r[1:]):
+                assert rank == pytest.approx(steps[0][first + i][r.page_id])
+
+
 def test_top_pages_with_backlinks(spark, wiki):
     got = ranking.top_pages_with_backlinks(spark, wiki).collect()
     assert sorted((r.position, r.title, r.in_links, r.out_links) for r in got) == [
