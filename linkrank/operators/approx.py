@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.operators.iterative import Scratch
+from linkrank.operators.iterative import Scratch, narrow
 from linkrank.operators.rank import DAMPING, ITERATIONS
 
 QUANTILES = [0.5, 0.9, 0.99, 0.999]
@@ -66,12 +66,12 @@ def _last_live_step(graph: DataFrame, steps: int, scratch: Scratch) -> DataFrame
     live, gone = graph.select("page_id"), []
     before = live.count()
     for step in range(1, steps + 1):
-        targets = (graph.join(live, "page_id", "left_semi").select(F.explode("links").alias("page_id")).distinct())
-        still = scratch.keep(live.join(targets, "page_id", "left_semi"))
+        targets = (graph.join(narrow(live), "page_id", "left_semi").select(F.explode("links").alias("page_id")).distinct())
+        still = scratch.keep(live.join(narrow(targets), "page_id", "left_semi"))
         after = still.count()
         if after == before:
             break
-        gone.append(live.join(still, "page_id", "left_anti").select("page_id", F.lit(step - 1).alias("live")))
+        gone.append(live.join(narrow(still), "page_id", "left_anti").select("page_id", F.lit(step - 1).alias("live")))
         live, before = still, after
     out = live.select("page_id", F.lit(steps).alias("live"))
     for pages in gone:
@@ -92,14 +92,15 @@ def random_walk_ranks(state: DataFrame, walks_per_page: int = 32, damping: float
     leave the ranked pages end there.  Pages without a rank at the end get NULL.
 
     Takes (page_id, links, pagerank) with one row per page; returns page_id,
-    pagerank and visits.  Only the walks still under way are joined with the graph."""
+    pagerank and visits.  Only the walks still under way are joined with the graph.
+    Both are shuffled: a broadcast would send the graph through the driver at every link."""
     scratch = Scratch(state.sparkSession, "walks")
     graph = scratch.keep(state.select("page_id", "links", "pagerank"))
     live = _last_live_step(graph, steps, scratch)
     n = graph.count()
     length = F.floor(F.log(1 - _uniform("page_id", "k", F.lit(seed))) / math.log(damping))
     walks = scratch.keep(
-        graph.select("page_id", "pagerank").join(live, "page_id")
+        graph.select("page_id", "pagerank").join(narrow(live), "page_id")
         .select("page_id", "live", "pagerank", F.explode(F.sequence(F.lit(1), F.lit(walks_per_page))).alias("k"))
         .select(F.xxhash64("page_id", "k", F.lit(seed + 1)).alias("walk"), F.least(length, F.lit(steps)).alias("length"),
                 "live", F.col("pagerank").alias("seed_rank"), F.col("page_id").alias("at")))
@@ -108,7 +109,7 @@ def random_walk_ranks(state: DataFrame, walks_per_page: int = 32, damping: float
         if hop:
             pick = F.floor(_uniform("walk", F.lit(hop)) * F.size("links")).cast("int") + 1
             walks = scratch.keep(
-                walks.where(F.col("length") >= hop).join(graph.select(F.col("page_id").alias("at"), "links"), "at")
+                walks.where(F.col("length") >= hop).join(narrow(graph.select(F.col("page_id").alias("at"), "links")), "at")
                 .where(F.size("links") > 0)
                 .select("walk", "length", "live", "seed_rank", F.element_at("links", pick).alias("at")))
         share = F.col("seed_rank") if hop == steps else F.lit((1.0 - damping) / max(n, 1))
@@ -117,6 +118,6 @@ def random_walk_ranks(state: DataFrame, walks_per_page: int = 32, damping: float
         visits = here if visits is None else visits.unionByName(here)
     sums = visits.groupBy("page_id").agg(F.sum("mass").alias("mass"), F.sum("visits").alias("visits"))
     ranked = F.col("live") == steps
-    return (live.join(sums, "page_id", "left")
+    return (live.join(narrow(sums), "page_id", "left")
             .select("page_id", F.when(ranked, F.coalesce("mass", F.lit(0.0)) / walks_per_page).alias("pagerank"),
                     F.when(ranked, F.coalesce("visits", F.lit(0))).otherwise(0).cast("long").alias("visits")))

@@ -67,3 +67,16 @@ def test_walks_find_the_ranks_of_the_steps(spark, steps):
     assert set(got) == set(want)
     for page_id, rank in want.items():
         assert (got[page_id] is None) if rank is None else got[page_id] == pytest.approx(rank, rel=0.03)
+
+
+def test_walks_are_not_broadcast(spark, monkeypatch):
+    """The graph doesn't pass through the driver, however small its files are."""
+    plans, keep = [], approx.Scratch.keep
+
+    def kept(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return keep(self, df)
+    state = spark.createDataFrame([(1, [2], 0.5), (2, [1, 2], 0.5)], "page_id bigint, links array<bigint>, pagerank double")
+    monkeypatch.setattr(approx.Scratch, "keep", kept)
+    approx.random_walk_ranks(state, steps=3).collect()
+    assert any("Join" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
