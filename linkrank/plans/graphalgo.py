@@ -9,6 +9,7 @@ from linkrank.operators import algorithms as A
 from linkrank.operators import graph as G
 from linkrank.operators import reach as R
 from linkrank.operators import similarity as S
+from linkrank.operators.iterative import Scratch
 from linkrank.plans.common import edges, linked, stored_edges
 from linkrank.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def personalized_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weighted_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank with rank split by how often a page links to each target."""
-    lp = linked(spark, tables_dir)
+    lp = Scratch(spark, "linked-pages").keep(linked(spark, tables_dir))
     return A.weighted_pagerank(G.resolve_links(G.explode_outlinks(lp), G.title_dictionary(lp)))
 
 

@@ -103,6 +103,13 @@ def test_pagerank_settles_in_80_steps(graph):
     assert {r.page_id: r.pagerank for r in got} == pytest.approx(want, rel=1e-6)
 
 
+def test_mentions_weigh_in_80_steps(graph):
+    e, rows = graph
+    weights = {(a, b): 1.0 + (a + b) % 3 for a, b in rows}
+    got = A.stationary_pagerank(e.selectExpr("page_id", "link_id", "1D + (page_id + link_id) % 3 AS w"), max_steps=80).collect()
+    assert {r.page_id: r.pagerank for r in got} == pytest.approx(_pagerank(rows, weights=weights), rel=1e-6)
+
+
 def test_topics_settle_in_80_steps(spark, graph, monkeypatch):
     """Three topics, of which two fit in a row."""
     monkeypatch.setattr(A, "TOPICS_PER_ROW", 2)
