@@ -3,9 +3,9 @@
 Page embeddings follow FastRP (Chen et al., 2019): each page starts from a
 very sparse random vector, generated from a hash of its id so no table of
 random numbers is stored, and the vectors are averaged over neighbours a few
-times; the embedding is a weighted sum of the normalised iterates.  A
-neighbour average is an explode of vector entries, a join and a sum per
-(page, dimension), so hub pages are combined map-side.
+times; the embedding is a weighted sum of the normalised iterates.  A vector
+stays in one row, so a step is a join and a sum of vectors per page, which combines
+the links of hub pages map-side.
 
 Link scores tell how likely a missing link is.  Candidates are the pages that
 link to a page without a link back, and the pages most related to it by who
@@ -21,11 +21,11 @@ import math
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
-from linkrank.operators.iterative import Scratch
+from linkrank.operators.iterative import PART_ROWS, Scratch, SpreadTable
 from linkrank.operators.similarity import related_pages
 
 DIM = 32
@@ -34,76 +34,80 @@ ITERATION_WEIGHTS = (0.0, 1.0, 1.0, 1.0)
 RELATED = 20  # pages that a page is compared with for missing links
 
 
-def _initial_entries(vertices: DataFrame, dim: int, seed: int) -> DataFrame:
-    """(page_id, i, x): the non-zero entries of each page's sparse random
-    vector: +-sqrt(s) with probability 1/(2s) each."""
-    h = F.pmod(F.xxhash64("page_id", "i", F.lit(seed)), F.lit(2 * SPARSITY))
-    x = F.when(h == 0, F.lit(math.sqrt(SPARSITY))).when(h == 1, F.lit(-math.sqrt(SPARSITY)))
-    return (vertices.select("page_id", F.explode(F.sequence(F.lit(0), F.lit(dim - 1))).alias("i"))
-            .select("page_id", "i", x.alias("x")).where(F.col("x").isNotNull()))
+def _random_vector(page_id: str, dim: int, seed: int) -> Column:
+    """A page's sparse random vector: each entry is +-sqrt(s) with probability 1/(2s) each, else 0."""
+    def entry(i):
+        h = F.pmod(F.xxhash64(page_id, i, F.lit(seed)), F.lit(2 * SPARSITY))
+        return F.when(h == 0, F.lit(math.sqrt(SPARSITY))).when(h == 1, F.lit(-math.sqrt(SPARSITY))).otherwise(F.lit(0.0))
+    return F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), entry)
 
 
-def _normalise(entries: DataFrame) -> DataFrame:
-    norm = entries.groupBy("page_id").agg(F.sqrt(F.sum(F.col("x") ** 2)).alias("_n"))
-    return (entries.join(norm, "page_id")
-            .select("page_id", "i", F.try_divide(F.col("x"), F.col("_n")).alias("x"))
-            .where(F.col("x").isNotNull()))
+def _sum_of(vectors: DataFrame, dim: int) -> DataFrame:
+    """(page_id, x): the sum of each page's vectors x, scaled to length 1; zeros stay."""
+    sums = vectors.groupBy("page_id").agg(*[F.sum(F.col("x")[i]).alias(f"x{i}") for i in range(dim)])
+    return _normalised(sums.select("page_id", F.array(*[f"x{i}" for i in range(dim)]).alias("x")))
 
 
-def page_embeddings(edges: DataFrame, dim: int = DIM, seed: int = 11,
-                    weights: tuple = ITERATION_WEIGHTS) -> DataFrame:
+def _normalised(vectors: DataFrame) -> DataFrame:
+    norm = F.sqrt(F.aggregate("x", F.lit(0.0), lambda acc, x: acc + x * x))
+    return (vectors.withColumn("norm", norm)
+            .select("page_id", F.when(F.col("norm") > 0, F.transform("x", lambda x: x / F.col("norm"))).otherwise(F.col("x")).alias("x")))
+
+
+def page_embeddings(edges: DataFrame, dim: int = DIM, seed: int = 11, weights: tuple = ITERATION_WEIGHTS,
+                    part_rows: int = PART_ROWS) -> DataFrame:
     """(page_id, embedding array<double>) for every vertex of the undirected
     link graph; isolated pages get their normalised random vector."""
     scratch = Scratch(edges.sparkSession, "embeddings")
-    nbr = G.undirected_neighbours(edges)
-    deg = nbr.groupBy(F.col("dst").alias("page_id")).agg(F.count(F.lit(1)).alias("_deg"))
-    links = scratch.keep(nbr.join(deg.withColumnRenamed("page_id", "dst"), "dst")
-                         .select("src", "dst", (F.lit(1.0) / F.col("_deg")).alias("w"))
-                         .repartition("src"))
-    vertices = G.vertices_of(edges)
-    cur = scratch.keep(_initial_entries(vertices, dim, seed))
-    total = cur.select("page_id", "i", (F.col("x") * weights[0]).alias("x"))
-    for k in range(1, len(weights)):
-        nxt = (links.join(cur.withColumnRenamed("page_id", "src"), "src")
-               .groupBy(F.col("dst").alias("page_id"), "i").agg(F.sum(F.col("w") * F.col("x")).alias("x")))
-        cur = scratch.keep(_normalise(nxt))
-        total = total.unionByName(cur.select("page_id", "i", (F.col("x") * weights[k]).alias("x")))
-    summed = total.groupBy("page_id", "i").agg(F.sum("x").alias("x"))
-    summed = scratch.keep(_normalise(summed))
-    vec = (summed.groupBy("page_id")
-           .agg(F.map_from_entries(F.collect_list(F.struct("i", "x"))).alias("_m")))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                        lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(0.0)))
-    base = _normalise(_initial_entries(vertices, dim, seed)).groupBy("page_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("i", "x"))).alias("_b"))
-    base_dense = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)),
-                             lambda i: F.coalesce(F.element_at(F.col("_b"), i), F.lit(0.0)))
-    return (vertices.join(vec, "page_id", "left").join(base, "page_id", "left")
-            .select("page_id", F.when(F.col("_m").isNotNull(), dense).otherwise(base_dense).alias("embedding")))
+    links = SpreadTable(scratch, scratch.keep(G.undirected_neighbours(edges)), "src", "dst", part_rows)
+    start = scratch.keep(G.vertices_of(edges).select("page_id", _random_vector("page_id", dim, seed).alias("x")))
+    iterates = [start]
+    for _ in weights[1:]:
+        # scaled to length 1 afterwards, a sum over the neighbours is as good as their average
+        if len(iterates) == 1:  # a neighbour's first vector follows from its id, so it isn't looked up
+            near = links.rows.select(F.col("src").alias("page_id"), _random_vector("dst", dim, seed).alias("x"))
+        else:
+            near = links.join(iterates[-1].withColumnRenamed("page_id", "src")).select(F.col("dst").alias("page_id"), "x")
+        iterates.append(scratch.keep(_sum_of(near, dim)))
+    scratch.release()
+    total = None
+    for weight, vectors in zip(weights, iterates):
+        if weight:
+            part = vectors.select("page_id", F.transform("x", lambda x: x * weight).alias("x"))
+            total = part if total is None else total.unionByName(part)
+    summed = _sum_of(total, dim).where(F.exists("x", lambda x: x != 0)).withColumnRenamed("x", "embedding")
+    return (_normalised(start).join(summed, "page_id", "left")
+            .select("page_id", F.coalesce("embedding", "x").alias("embedding")))
 
 
 def link_candidates(edges: DataFrame, emb: DataFrame) -> DataFrame:
     """One row per missing link u->v between pages that are linked the other way,
-    or of which one is among the other's most related pages, with its features."""
-    e = edges.where(F.col("page_id") != F.col("link_id")).select(
-        F.col("page_id").alias("u"), F.col("link_id").alias("v")).distinct()
-    back = e.select(F.col("v").alias("u"), F.col("u").alias("v"), F.lit(1.0).alias("linked_back"), F.lit(0).alias("common"))
-    near = (related_pages(edges, RELATED)
-            .select(F.explode(F.array(F.struct(F.col("page_id").alias("u"), F.col("related_id").alias("v")),
-                                      F.struct(F.col("related_id").alias("u"), F.col("page_id").alias("v")))).alias("pair"), "shared")
-            .select("pair.*", F.lit(0.0).alias("linked_back"), F.col("shared").alias("common")))
-    pairs = (back.unionByName(near).groupBy("u", "v")
-             .agg(F.max("linked_back").alias("linked_back"), F.max("common").alias("common"))
-             .join(e, ["u", "v"], "left_anti"))
-    out_deg = e.groupBy("u").agg(F.count(F.lit(1)).alias("u_out"))
-    in_deg = e.groupBy("v").agg(F.count(F.lit(1)).alias("v_in"))
-    f = (pairs.join(emb.select(F.col("page_id").alias("u"), F.col("embedding").alias("eu")), "u")
-         .join(emb.select(F.col("page_id").alias("v"), F.col("embedding").alias("ev")), "v")
-         .join(out_deg, "u", "left").join(in_deg, "v", "left"))
-    cos = F.aggregate(F.zip_with("eu", "ev", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
-    return f.select("u", "v", "linked_back", cos.alias("cosine"),
-                    F.log1p(F.coalesce("u_out", F.lit(0))).alias("log_u_out"),
-                    F.log1p(F.coalesce("v_in", F.lit(0))).alias("log_v_in"), F.log1p("common").alias("log_common"))
+    or of which one is among the other's most related pages, with its features.
+
+    Both directions of a pair have the same cosine, so the two vectors meet once."""
+    e = edges.where(F.col("page_id") != F.col("link_id"))
+    ends = [F.least("page_id", "link_id").alias("a"), F.greatest("page_id", "link_id").alias("b")]
+    linked = e.select(*ends, (F.col("page_id") < F.col("link_id")).alias("ab"), (F.col("page_id") > F.col("link_id")).alias("ba"),
+                      F.lit(0).cast("long").alias("common"))
+    near = (related_pages(edges, RELATED).withColumnRenamed("related_id", "link_id")
+            .select(*ends, F.lit(False).alias("ab"), F.lit(False).alias("ba"), F.col("shared").alias("common")))
+    pairs = (linked.unionByName(near).groupBy("a", "b")
+             .agg(F.max("ab").alias("ab"), F.max("ba").alias("ba"), F.max("common").alias("common"))
+             .where(~(F.col("ab") & F.col("ba"))))
+    pages = emb.join(G.degrees(e), "page_id", "left").select(
+        "page_id", "embedding", *[F.log1p(F.coalesce(f"{way}_degree", F.lit(0))).alias(way) for way in ("out", "in")])
+
+    def end(name):
+        return pages.select(*[F.col(c).alias(name if c == "page_id" else f"{name}_{c}") for c in pages.columns])
+    cos = F.aggregate(F.zip_with("a_embedding", "b_embedding", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
+    met = pairs.join(end("a"), "a").join(end("b"), "b").withColumn("cosine", cos)
+
+    def missing(u, v):
+        return F.when(~F.col(u + v), F.struct(F.col(u).alias("u"), F.col(v).alias("v"), F.col(v + u).cast("double").alias("linked_back"),
+                                              F.col(f"{u}_out").alias("log_u_out"), F.col(f"{v}_in").alias("log_v_in")))
+    return (met.select("cosine", F.log1p("common").alias("log_common"),
+                       F.explode(F.array_compact(F.array(missing("a", "b"), missing("b", "a")))).alias("link"))
+            .select("link.u", "link.v", "link.linked_back", "cosine", "link.log_u_out", "link.log_v_in", "log_common"))
 
 
 FEATURES = ["linked_back", "cosine", "log_u_out", "log_v_in", "log_common"]

@@ -22,3 +22,17 @@ def test_missing_links_between_related_pages_are_scored(spark, monkeypatch):
         found = [s for (a, b), s in got.items() if 0 < min(a, b) and max(a, b) < 50 and (a % 2 == b % 2) == same]
         return sum(found) / len(found)
     assert mean(True) > mean(False) and auc > 0.6
+
+
+def test_vectors_travel_whole(spark, monkeypatch):
+    """No step of the embeddings handles more rows than there are linked pairs of pages."""
+    kept, keep = [], learn.Scratch.keep
+
+    def counted(self, df):
+        kept.append(keep(self, df))
+        return kept[-1]
+    monkeypatch.setattr(learn.Scratch, "keep", counted)
+    edges = spark.createDataFrame([(a, a + 1) for a in range(50)] + [(99, 99)], "page_id bigint, link_id bigint")
+    vectors = {r.page_id: r.embedding for r in learn.page_embeddings(edges).collect()}
+    assert set(vectors) == {*range(51), 99} and all(abs(sum(x * x for x in v) - 1) < 1e-9 for v in vectors.values())
+    assert max(df.count() for df in kept) <= 100
