@@ -10,8 +10,10 @@ shuffle, which absorbs hub vertices.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
@@ -252,15 +254,17 @@ def _min_label_fixpoint(links: DataFrame, labels: DataFrame, key: list[str], scr
     """Iterate label(dst) = min over links src->dst of label(src) + step until
     nothing changes.  ``links`` (src, dst) must contain (v, v) for every
     labelled v; ``labels`` is (*key, page_id, label) where key is extra
-    grouping columns (such as a topic)."""
-    cur_all = labels
+    grouping columns (such as a topic).  With a ``step``, all labels start at 0."""
+    cur_all, distance = labels, 0
+    itself = F.col("src") == F.col("dst")
     while True:
         cur = cur_all
         for _ in range(CHUNK):
-            cand = (links.join(narrow(cur.withColumnRenamed("page_id", "src")), "src")
-                    .select(*key, F.col("dst").alias("page_id"),
-                            (F.col("label") + F.when(F.col("src") == F.col("dst"), 0).otherwise(step))
-                            .alias("label")))
+            cand = links.join(narrow(cur.withColumnRenamed("page_id", "src")), "src")
+            if step:  # pages found in earlier rounds have nothing new to tell
+                cand = cand.where(itself | (F.col("label") == distance))
+                distance += step
+            cand = cand.select(*key, F.col("dst").alias("page_id"), (F.col("label") + F.when(itself, 0).otherwise(step)).alias("label"))
             cur = cand.groupBy(*key, "page_id").agg(F.min("label").alias("label"))
         cur = scratch.cut(cur)
         if _changed(cur_all, cur, [*key, "page_id"], "label") == 0:
@@ -332,32 +336,95 @@ def link_distances(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     edges = scratch.keep(edges.select("page_id", "link_id"))
     vertices = G.vertices_of(edges)
     e = edges.select(F.col("page_id").alias("src"), F.col("link_id").alias("dst"))
-    links = scratch.partitioned(_with_self_loops(e, vertices), "src")
-    start = (seeds.join(vertices, "page_id", "left_semi")
-             .select("topic", "page_id", F.lit(0).alias("label")).distinct())
-    out = _min_label_fixpoint(links, start, ["topic"], scratch, step=1)
-    scratch.release()
+    loops = scratch.keep(_with_self_loops(e, vertices))
+    start = scratch.keep(seeds.join(vertices, "page_id", "left_semi")
+                         .select("topic", "page_id", F.lit(0).alias("label")).distinct())
+    with fixed_plans(edges.sparkSession):
+        links = scratch.partitioned(loops, "src", store=False)
+        out = _min_label_fixpoint(links, start, ["topic"], scratch, step=1)
+        scratch.release()
     return out.select("topic", "page_id", F.col("label").cast("int").alias("hops"))
 
 
+# Searches that run side by side, each on its own copy of the pages.
+BELOW, ABOVE, PAST_BELOW, PAST_ABOVE = range(4)
+
+
+def _copy(page: str, layer: int) -> Column:
+    return F.col(page) * 4 + layer
+
+
+def pages_around(edges: DataFrame, seeds: DataFrame, beyond: bool = False) -> DataFrame:
+    """(page_id, below, above) of every page that the seeds reach (below) or that reaches them (above).
+
+    With ``beyond`` also past_above, reached from a page above, and past_below, which reaches
+    a page below.  All are one search over copies of the graph: one copy has the links as
+    they are, one has them turned around, and a page above leads on to its copy in a third."""
+    ways = [("page_id", "link_id", BELOW), ("link_id", "page_id", ABOVE)]
+    steps = [(page, layer, link, layer) for page, link, layer in ways]
+    if beyond:
+        steps += [("page_id", PAST_ABOVE, "link_id", PAST_ABOVE), ("link_id", PAST_BELOW, "page_id", PAST_BELOW),
+                  ("page_id", ABOVE, "page_id", PAST_ABOVE), ("link_id", ABOVE, "link_id", PAST_ABOVE),
+                  ("page_id", BELOW, "page_id", PAST_BELOW), ("link_id", BELOW, "link_id", PAST_BELOW)]
+    links = edges.select(F.inline(F.array(*[
+        F.struct(_copy(page, layer).alias("page_id"), _copy(link, other).alias("link_id")) for page, layer, link, other in steps])))
+    start = seeds.select(F.lit("").alias("topic"), F.explode(F.array(_copy("page_id", BELOW), _copy("page_id", ABOVE))).alias("page_id"))
+    layer = F.pmod("page_id", F.lit(4))
+    names = {"below": BELOW, "above": ABOVE} | ({"past_below": PAST_BELOW, "past_above": PAST_ABOVE} if beyond else {})
+    return (link_distances(links, start).select(F.shiftright("page_id", 2).alias("page_id"), layer.alias("layer"))
+            .groupBy("page_id").agg(*[F.max(F.col("layer") == n).alias(name) for name, n in names.items()]))
+
+
+def _links_on_cycles(links: DataFrame, scratch: Scratch) -> DataFrame:
+    """Drop links (src, dst) from pages without incoming or to pages without outgoing links.
+
+    Repeats while a pass drops at least half, so long chains don't add passes."""
+    count = links.count()
+    while count:
+        before = count
+        links = scratch.keep(links.join(links.select(F.col("dst").alias("src")), "src", "left_semi")
+                             .join(links.select(F.col("src").alias("dst")), "dst", "left_semi").select("src", "dst"))
+        count = links.count()
+        if 2 * count > before:
+            break
+    return links
+
+
 def strongly_connected_components(edges: DataFrame) -> DataFrame:
     """Each vertex with the smallest page id of its strongly connected
     component and the component's size.
 
-    Colouring: forward min-label propagation colours every vertex with the
+    The component of the best linked page comes first: it is what that page reaches
+    and is reached from, and in a wiki it holds most pages.  No other component has
+    pages on both sides of its borders, so links across them are dropped.  Pages that
+    then lack links in or out are components of their own.
+
+    The rest is coloured: forward min-label propagation colours every vertex with the
     smallest id that reaches it; the vertices of colour c that reach c
     backwards inside colour c form c's component.  Found components leave the
     graph and the remaining vertices are coloured again."""
     spark = edges.sparkSession
     scratch = Scratch(spark, "scc")
     edges = scratch.keep(edges.select("page_id", "link_id"))
-    e = scratch.keep(edges.where(F.col("page_id") != F.col("link_id"))
-                    .select(F.col("page_id").alias("src"), F.col("link_id").alias("dst")))
-    remaining = scratch.keep(G.vertices_of(edges))
-    found = []
-    while remaining.limit(1).count() > 0:
-        live = (e.join(remaining.withColumnRenamed("page_id", "src"), "src", "left_semi")
-                .join(remaining.withColumnRenamed("page_id", "dst"), "dst", "left_semi"))
+    e = edges.where(F.col("page_id") != F.col("link_id"))
+    hub = scratch.keep(G.degrees(e).orderBy((F.col("in_degree") * F.col("out_degree")).desc(), "page_id").limit(1).select("page_id"))
+    around = pages_around(e, hub)
+    sides = scratch.keep(G.vertices_of(edges).join(around, "page_id", "left").select(
+        "page_id", F.coalesce(F.col("below").cast("int") + 2 * F.col("above").cast("int"), F.lit(0)).alias("side")))
+    first = sides.where("side = 3").select("page_id")
+    found = [first.crossJoin(first.agg(F.min("page_id").alias("component")))]
+    remaining = sides.where("side < 3")
+    live = (e.select(F.col("page_id").alias("src"), F.col("link_id").alias("dst"))
+            .join(remaining.select(F.col("page_id").alias("src"), "side"), "src")
+            .join(remaining.select(F.col("page_id").alias("dst"), "side"), ["dst", "side"]).select("src", "dst"))
+    remaining = remaining.select("page_id")
+    while True:
+        live = _links_on_cycles(scratch.keep(live), scratch)
+        cyclic = scratch.keep(live.select(F.explode(F.array("src", "dst")).alias("page_id")).distinct())
+        found.append(remaining.join(cyclic, "page_id", "left_anti").select("page_id", F.col("page_id").alias("component")))
+        remaining = cyclic
+        if remaining.isEmpty():
+            break
         links = scratch.partitioned(_with_self_loops(live, remaining), "src")
         colours = _min_label_fixpoint(links, remaining.select("page_id", F.col("page_id").alias("label")),
                                       [], scratch)
@@ -378,13 +445,11 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
         comp = scratch.keep(marked.join(colours, "page_id").select("page_id", F.col("label").alias("component")))
         found.append(comp)
         remaining = scratch.keep(remaining.join(comp, "page_id", "left_anti"))
+        live = (back.where("src != dst").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+                .join(remaining.withColumnRenamed("page_id", "src"), "src", "left_semi")
+                .join(remaining.withColumnRenamed("page_id", "dst"), "dst", "left_semi"))
         scratch.release()
-    if not found:
-        return remaining.select("page_id", F.lit(0).cast("long").alias("component"),
-                                F.lit(0).cast("long").alias("size"))
-    allc = found[0]
-    for c in found[1:]:
-        allc = allc.unionByName(c)
+    allc = scratch.keep(reduce(DataFrame.unionByName, found))
     sizes = allc.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return allc.join(sizes, "component").select("page_id", "component", "size")
 

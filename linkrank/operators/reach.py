@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.operators import graph as G
-from linkrank.operators.algorithms import CHUNK, link_distances, strongly_connected_components
+from linkrank.operators.algorithms import CHUNK, pages_around, strongly_connected_components
 from linkrank.operators.iterative import Scratch, narrow
 
 LOG_REGISTERS = 12  # sketches of 4096 registers count with a standard error of 1.6%
@@ -25,23 +25,13 @@ def bow_tie_regions(edges: DataFrame) -> DataFrame:
     'tendril', and the rest is 'other'."""
     scratch = Scratch(edges.sparkSession, "bow-tie")
     edges = scratch.keep(edges.select("page_id", "link_id"))
-    back = edges.select(F.col("link_id").alias("page_id"), F.col("page_id").alias("link_id"))
     parts = scratch.keep(strongly_connected_components(edges))
-
-    def reached(links: DataFrame, seeds: DataFrame) -> DataFrame:
-        return scratch.keep(link_distances(links, seeds.select(F.lit("").alias("topic"), "page_id")).select("page_id"))
-
     # a component's number is one of its pages, from which all the others are reached
     core = scratch.keep(parts.orderBy(F.desc("size"), "component").limit(1).select(F.col("component").alias("page_id")))
-    below, above = reached(edges, core), reached(back, core)
-    past_in = reached(edges, above.join(below, "page_id", "left_anti"))
-    past_out = reached(back, below.join(above, "page_id", "left_anti"))
-    regions = parts.select("page_id")
-    for name, pages in (("below", below), ("above", above), ("past_in", past_in), ("past_out", past_out)):
-        regions = regions.join(pages.withColumn(name, F.lit(True)), "page_id", "left")
-    return regions.select("page_id", F.expr("""
+    around = pages_around(edges, core, beyond=True)
+    return parts.select("page_id").join(around, "page_id", "left").select("page_id", F.expr("""
         CASE WHEN below AND above THEN 'core' WHEN above THEN 'in' WHEN below THEN 'out'
-             WHEN past_in AND past_out THEN 'tube' WHEN past_in OR past_out THEN 'tendril' ELSE 'other' END""").alias("region"))
+             WHEN past_above AND past_below THEN 'tube' WHEN past_above OR past_below THEN 'tendril' ELSE 'other' END""").alias("region"))
 
 
 def closeness_centrality(edges: DataFrame, log_registers: int = LOG_REGISTERS) -> DataFrame:

@@ -42,7 +42,7 @@ def weakly_connected_components(spark: SparkSession, tables_dir: str) -> DataFra
 
 def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mutually reachable page groups and their sizes."""
-    return A.strongly_connected_components(edges(spark, tables_dir))
+    return A.strongly_connected_components(stored_edges(spark, tables_dir))
 
 
 def link_distance_from_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +72,7 @@ def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bow_tie_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pages of the wiki's mutually linked core, before it, behind it and beside it."""
-    return R.bow_tie_regions(edges(spark, tables_dir))
+    return R.bow_tie_regions(stored_edges(spark, tables_dir))
 
 
 def closeness_centrality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from linkrank.operators.algorithms import strongly_connected_components
 from linkrank.operators.reach import bow_tie_regions, closeness_centrality
 
 
@@ -57,6 +58,18 @@ def test_regions(spark, seed):
     assert {r.page_id: r.region for r in bow_tie_regions(graph(spark, edges)).collect()} == want
 
 
+def test_pages_before_the_core_take_no_searches_of_their_own(spark):
+    edges = [(n, 100) for n in range(1, 9)] + [(100, 101), (101, 102), (102, 100), (102, 200)]
+    spark.sparkContext.setJobGroup("components", "components of a small graph")
+    try:
+        got = {r.page_id: (r.component, r.size) for r in strongly_connected_components(graph(spark, edges)).collect()}
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("components"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert got == {n: (n, 1) for n in [*range(1, 9), 200]} | {n: (100, 3) for n in (100, 101, 102)}
+    assert jobs < 100
+
+
 def test_closeness(spark):
     pick = random.Random(3)
     edges = {(pick.randrange(600), pick.randrange(600)) for _ in range(1000)} | {(i, i + 1) for i in range(1000, 1012)} | {(2000, 2000)}
