@@ -1,11 +1,13 @@
 """Regions and closeness of a link graph against a breadth-first search from every page."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from linkrank.operators.algorithms import strongly_connected_components
 from linkrank.operators.reach import bow_tie_regions, closeness_centrality
+from linkrank.session import shared_dir
 
 
 def distances(edges):
@@ -82,6 +84,39 @@ def test_closeness(spark):
         assert got[page].closeness == pytest.approx(sum(1 / n for n in steps), rel=0.1, abs=0.5)
 
 
+def sums(edges):
+    """page -> (number of other pages that lead to it, sum of 1 / distance)."""
+    reach = distances(edges)
+    steps = {page: [found[page] for start, found in reach.items() if page in found and start != page] for page in reach}
+    return {page: (len(found), sum(1 / n for n in found)) for page, found in steps.items()}
+
+
+def test_closeness_keeps_little_of_a_page(spark):
+    pick = random.Random(5)
+    edges = {(pick.randrange(1500), pick.randrange(1500)) for _ in range(6000)}
+    runs = Path(shared_dir(spark), "linkrank-runs")
+    before = set(runs.glob("*"))
+    got = {r.page_id: (r.reached_from, r.closeness) for r in closeness_centrality(graph(spark, edges)).collect()}
+    want = sums(edges)
+    assert got.keys() == want.keys()
+    assert all(got[page] == pytest.approx(want[page]) for page in want)
+    stored = [file.stat().st_size for run in set(runs.glob("*")) - before for file in run.rglob("*.parquet")]
+    assert 0 < sum(stored) < 2000 * len(want)
+
+
+def test_closeness_from_a_share_of_the_pages(spark):
+    pick = random.Random(7)
+    core = {(pick.randrange(1000), pick.randrange(1000)) for _ in range(5000)}
+    middle = {(2000 + pick.randrange(200), 2000 + pick.randrange(200)) for _ in range(1000)}
+    edges = core | middle | {(2000, 1)} | {(i, i + 1) for i in range(3000, 3012)} | {(4000, 4000), (4001, 1)}
+    got = {r.page_id: (r.reached_from, r.closeness) for r in closeness_centrality(graph(spark, edges), starts=256).collect()}
+    want = sums(edges)
+    assert got.keys() == want.keys()
+    for page, (reached, closeness) in want.items():
+        near = {"rel": 1e-9} if reached < 50 else {"rel": 0.3}
+        assert got[page] == (pytest.approx(reached, **near), pytest.approx(closeness, **near))
+
+
 def test_no_links(spark):
     nothing = spark.createDataFrame([], "page_id bigint, link_id bigint")
     assert bow_tie_regions(nothing).collect() == [] and closeness_centrality(nothing).collect() == []
